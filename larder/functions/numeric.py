@@ -24,3 +24,14 @@ def floor_at_zero(col: Column | str) -> Column:
     """max(x, 0) that keeps null as null (``greatest`` would skip the null)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isNotNull(), F.greatest(c, F.lit(0.0)))
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum in DECIMAL(38, 6), returned as a double.
+
+    Decimal addition is exact, so the total does not depend on the order in
+    which tasks add their partial sums; later half-even rounding of the total
+    then gives the same answer on every run.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,6)")).cast("double")

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import hour_of_time, week_ending_sunday, weekday_monday0
+from larder.functions import exact_sum, hour_of_time, week_ending_sunday, weekday_monday0
 
 SIZE_CODES = ["S", "M", "L", "XL", "XXL"]
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
 def money_sum(col: str) -> Column:
-    """Sum money exactly in decimal, so the result does not depend on summation order."""
-    return F.coalesce(F.sum(F.col(col).cast("decimal(38,6)")), F.lit(0)).cast("double")
+    """Sum money exactly in decimal, so the result does not depend on summation order; 0 when all null."""
+    return F.coalesce(exact_sum(col), F.lit(0.0))
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:

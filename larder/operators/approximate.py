@@ -44,7 +44,10 @@ def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
         .agg(F.sum("quantity").alias("units_estimate"))
     )
     total = F.sum("units_estimate").over(Window.partitionBy())
-    return units.filter(F.col("units_estimate") >= F.lit(share) * total).select("product_name", "units_estimate")
+    with_total = units.withColumn("total_units", total)
+    return with_total.filter(F.col("units_estimate") >= F.lit(share) * F.col("total_units")).select(
+        "product_name", "units_estimate"
+    )
 
 
 def approx_distinct_skus_per_day(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import round_half_even
+from larder.functions import exact_sum, round_half_even
 
 
 def explode_recipes(weekly: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -38,8 +38,12 @@ def skus_without_recipe(weekly: DataFrame, recipes: DataFrame) -> DataFrame:
 
 
 def ingredient_requirements(usage: DataFrame) -> DataFrame:
-    """Grams needed per ingredient over the week; zero totals stay."""
-    return usage.groupBy("ingredient").agg(F.sum("total_grams").alias("required_grams"))
+    """Grams needed per ingredient over the week; zero totals stay.
+
+    The total is an exact decimal sum, so the half-even rounding of the
+    buffered grams cannot flip with the order partial sums arrive in.
+    """
+    return usage.groupBy("ingredient").agg(exact_sum("total_grams").alias("required_grams"))
 
 
 def apply_safety_buffer(requirements: DataFrame, buffer: float = 0.10) -> DataFrame:

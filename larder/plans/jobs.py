@@ -372,7 +372,7 @@ def replenishment_run_from_workbooks(spark: SparkSession, data_dir: str) -> Data
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.order_line_stream(spark, os.path.join(data_dir, "order_lines.parquet"))
+    return feeds.order_line_stream(spark, data_dir, file_pattern="order_lines*.parquet")
 
 
 def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-SQL_PACKAGES = ["larder.operators", "larder.plans"]
+SQL_PACKAGES = ["larder.operators", "larder.plans", "larder.streaming"]
+HELPER_VIEWS = {"annotated_sales"}
 _USES = re.compile(r"^--\s*uses:\s*(.*)$", re.MULTILINE)
 
 
@@ -41,14 +42,24 @@ def _with_dependencies(name: str, files: dict[str, str]) -> str:
                 order.append(dep)
 
     visit(name)
-    body = files[name].strip().rstrip(";")
+    body = _without_comments(files[name])
     if not order:
         return body
-    ctes = ",\n".join(f"{dep} AS (\n{files[dep].strip().rstrip(';')}\n)" for dep in order)
+    ctes = ",\n".join(f"{dep} AS (\n{_without_comments(files[dep])}\n)" for dep in order)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
+def _without_comments(text: str) -> str:
+    """The query without its leading comment lines and trailing semicolon."""
+    lines = text.strip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines).strip().rstrip(";")
+
+
 def reference_sql() -> dict[str, str]:
     """Name -> complete DuckDB query, for every query with a reference SQL file."""
     files = _sql_files()
-    return {name: _with_dependencies(name, files) for name in files if not name.startswith("_")}
+    return {name: _with_dependencies(name, files) for name in files if name not in HELPER_VIEWS}
