@@ -13,6 +13,7 @@ from larder.functions.calendar import (
 )
 from larder.functions.text import (
     NUMBER_PATTERN,
+    WHITESPACE_CHARS,
     WHITESPACE_CLASS,
     name_to_key,
     parse_iso_date,
@@ -23,6 +24,7 @@ from larder.functions.numeric import exact_sum, floor_at_zero, round_half_even
 
 __all__ = [
     "NUMBER_PATTERN",
+    "WHITESPACE_CHARS",
     "WHITESPACE_CLASS",
     "exact_sum",
     "floor_at_zero",

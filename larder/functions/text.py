@@ -6,14 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters Python's str.isspace() accepts: ASCII whitespace, the four
-# information separators, NEL, no-break space and the Unicode space separators.
-# Written with \x{...} escapes so the same class works in Java regex (Spark)
-# and RE2 (DuckDB).
+# information separators, NEL, no-break space, the Unicode space separators,
+# and the line and paragraph separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regex character class, in \x{...} escapes that both Java
+# regex and RE2 (DuckDB) read.
 WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_SURROUNDING_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # An optionally signed decimal with optional fraction and exponent:
 # '1', '1.0', '-1', '0.5', '.5', '1e2'. NaN, infinities and currency text fail.
@@ -24,8 +29,11 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def strip_whitespace(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace (Spark's trim removes spaces only)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _SURROUNDING_WS, "")
+    """Remove leading and trailing Unicode whitespace (Spark's plain trim removes spaces only).
+
+    ``btrim`` with an explicit character set strips without a regex.
+    """
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE_CHARS))
 
 
 def parse_number(col: Column | str) -> Column:
@@ -43,10 +51,11 @@ def parse_iso_date(col: Column | str) -> Column:
     """Read ISO text 'YYYY-MM-DD' (optionally ' HH:MM:SS') as its day, else null.
 
     Impossible days such as 2024-02-30 are null; the time part is discarded.
-    No trimming: padded text is not ISO text.
+    No trimming: padded text is not ISO text. The pattern fixes the shape, so
+    a plain date cast of the first ten characters does the calendar check.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
 def name_to_key(col: Column | str) -> Column:

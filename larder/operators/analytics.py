@@ -216,3 +216,29 @@ def weekly_actual_vs_forecast(daily: DataFrame, forecast: DataFrame, n: int = 6)
     predicted = predicted.withColumn("series", F.lit("forecast"))
     cols = ["sku", "series", "week_end", "units"]
     return actual.select(*cols).unionByName(predicted.select(*cols))
+
+
+def daily_order_summary(sales: DataFrame) -> DataFrame:
+    """Orders, lines, units, revenue and average order value per sale date.
+
+    Orders are distinct order ids (lines without one are counted as lines
+    only). The distinct count runs as a two-level aggregate on (date, order),
+    so no single task ever holds a day's order ids.
+    """
+    per_order = (
+        sales.groupBy("order_date", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum(F.col("total_price").cast("decimal(38,6)")).alias("revenue"),
+        )
+    )
+    daily = per_order.groupBy("order_date").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+    )
+    return daily.withColumn(
+        "avg_order_value", F.when(F.col("orders") > 0, F.col("revenue") / F.col("orders"))
+    )

@@ -274,6 +274,16 @@ def make_series_fitter(last_date: dt.date, config: RunConfig, fitter: Fitter | N
     return run
 
 
+def fit_partitions(spark) -> int:
+    """Tasks for the model fits: at least two per core, and no fewer than the shuffle partitions.
+
+    The fits are CPU-bound and their input is small in bytes, so the count
+    follows the cluster's cores rather than the data size.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+
+
 def fit_series_models(
     daily: DataFrame,
     routes: DataFrame,
@@ -287,8 +297,7 @@ def fit_series_models(
     Rows: kind 'forecast' (ds, yhat, bounds), 'backtest' (ds, yhat) and the
     status rows 'fit' and 'holdout'. Only ``sku, ds, y`` reach Python.
     """
-    spark = daily.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or fit_partitions(daily.sparkSession)
     modelled = routes.filter(F.col("method") == SEASONAL).select("sku")
     series = daily.join(modelled, "sku", "left_semi").select("sku", "ds", "y").repartition(n, "sku")
     return series.groupBy("sku").applyInPandas(make_series_fitter(last_date, config, fitter), MODEL_OUTPUT_SCHEMA)

@@ -187,6 +187,10 @@ def weekly_sku_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekly_sku_actuals(_daily(spark, data_dir))
 
 
+def daily_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_order_summary(_sales(spark, data_dir))
+
+
 def approx_price_quantiles_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_price_quantiles_by_size(_sales(spark, data_dir))
 
