@@ -70,6 +70,10 @@ def price_histogram_by_size(sales: DataFrame, bins: int = 30) -> DataFrame:
     number of inner edges lo + i*w (i = 1..bins-1) at most x, so bins are
     closed on the left and the last one on both sides. A constant price uses
     the range lo-0.5 .. hi+0.5. Empty bins are listed with a count of 0.
+
+    The ranges have at most one row per size code (five), so they are
+    broadcast to the line scan; the lines themselves never move, only the
+    per-task partial counts of (size, bin).
     """
     priced = sales.filter(F.col("unit_price").isNotNull() & F.col("size").isin(SIZE_CODES)).select(
         "size", "unit_price"
@@ -86,7 +90,7 @@ def price_histogram_by_size(sales: DataFrame, bins: int = 30) -> DataFrame:
     # Correct the float guess against the edges themselves: at most one step either way.
     up = F.when((guess < bins - 1) & (lo + (guess + 1) * w <= x), guess + 1).otherwise(guess)
     bin_index = F.when((up >= 1) & (lo + up * w > x), up - 1).otherwise(up)
-    counts = priced.join(ranges, "size").groupBy("size", bin_index.alias("bin")).agg(
+    counts = priced.join(F.broadcast(ranges), "size").groupBy("size", bin_index.alias("bin")).agg(
         F.count(F.lit(1)).alias("line_count")
     )
     grid = ranges.select("size", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

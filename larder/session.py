@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the setting is missing on a local session (tests, a laptop), a fresh
-    local folder is taken and set, so ``checkpoint()`` works. On a cluster a
-    missing setting is an error: a machine-local folder would not survive the
-    loss of an executor.
+    The setting is read from the session. A checkpoint folder set at run time
+    with ``SparkContext.setCheckpointDir`` counts too (the setting itself
+    cannot change once the session runs). When neither exists on a local
+    session (a laptop), a fresh local folder is taken; on a cluster that is an
+    error, since a machine-local folder would not survive the loss of an
+    executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="larder-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
