@@ -184,6 +184,17 @@ def daily_sku_demand(sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_sku_demand_from_summary(summary: DataFrame) -> DataFrame:
+    """The daily demand series read off ``cleaning.sales_line_summary``.
+
+    The summary already has one row per kept (SKU, day), so this is a filter
+    and a projection, with the same values as ``daily_sku_demand``.
+    """
+    return summary.filter(F.col("kept") & F.col("sku").isNotNull()).select(
+        "sku", F.col("order_date").alias("ds"), F.col("units").alias("y")
+    )
+
+
 def calendar_features(daily: DataFrame) -> DataFrame:
     """Adds weekday (Monday 0), month and ISO-8601 week number of ``ds``."""
     return daily.withColumns(

@@ -239,29 +239,76 @@ AUDIT_METRICS = [
 ]
 
 
-def cleaning_audit(raw_sales: DataFrame, raw_recipes: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Counts of what cleaning dropped, filled and repaired, one row per metric.
-
-    One aggregate per input: each count only covers rows that survived the
-    earlier rules, exactly as the cleaners apply them.
+def sales_line_summary(raw_sales: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Raw order lines pre-aggregated to one row per kept (SKU, day) and per drop outcome.
+
+    Columns: ``sku`` and ``order_date`` (null on dropped rows), ``date_ok``,
+    ``kept``, then ``lines``, ``units`` (kept quantity), ``missing_skus`` and
+    ``repaired_totals``. Both the daily demand series and the sales counts of
+    the audit derive from it, so a run reads the raw lines once. Its size
+    follows SKUs x days, not the line volume, and the partial aggregate
+    collapses a hot SKU to one row per task before the shuffle.
     """
     a = annotate_sales(raw_sales, tolerance)
-    sales_counts = a.agg(
-        F.count_if(~F.col("date_ok")).alias("bad_dates"),
-        F.count_if(F.col("date_ok") & ~F.col("quantity_ok")).alias("bad_quantities"),
-        F.count_if(F.col("kept") & F.col("sku_missing")).alias("missing_skus"),
-        F.count_if(F.col("kept") & F.col("repaired")).alias("repaired_totals"),
-        F.count_if(F.col("kept")).alias("sales_rows_kept"),
+    kept = F.col("kept")
+    return a.groupBy(
+        F.when(kept, F.col("sku")).alias("sku"),
+        F.when(kept, F.col("order_date")).alias("order_date"),
+        "date_ok",
+        "kept",
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(kept, F.col("quantity"))).alias("units"),
+        F.count_if(kept & F.col("sku_missing")).alias("missing_skus"),
+        F.count_if(kept & F.col("repaired")).alias("repaired_totals"),
     )
+
+
+def sales_audit_counts(summary: DataFrame) -> DataFrame:
+    """The sales counts of the audit, as one row, from ``sales_line_summary``."""
+    lines = F.col("lines")
+    return summary.agg(
+        F.sum(F.when(~F.col("date_ok"), lines).otherwise(0)).alias("bad_dates"),
+        F.sum(F.when(F.col("date_ok") & ~F.col("kept"), lines).otherwise(0)).alias("bad_quantities"),
+        F.sum("missing_skus").alias("missing_skus"),
+        F.sum("repaired_totals").alias("repaired_totals"),
+        F.sum(F.when(F.col("kept"), lines).otherwise(0)).alias("sales_rows_kept"),
+    ).na.fill(0)
+
+
+def recipe_audit_counts(raw_recipes: DataFrame) -> DataFrame:
+    """The recipe counts of the audit, as one row: filled weights, lines kept, distinct SKUs."""
     r = strip_column_names(raw_recipes)
     grams = parse_number("grams")
     keys_ok = F.col("sku").isNotNull() & F.col("ingredient").isNotNull()
-    recipe_counts = r.agg(
+    return r.agg(
         F.count_if(grams.isNull()).alias("filled_weights"),
         F.count_if(keys_ok).alias("recipe_rows_kept"),
         F.count_distinct(F.when(keys_ok, strip_whitespace("sku"))).alias("recipe_skus"),
     )
-    return _metrics_as_rows(sales_counts).unionByName(_metrics_as_rows(recipe_counts))
+
+
+def cleaning_audit(
+    raw_sales: DataFrame,
+    raw_recipes: DataFrame,
+    tolerance: float = 0.05,
+    summary: DataFrame | None = None,
+) -> DataFrame:
+    """Counts of what cleaning dropped, filled and repaired, one row per metric.
+
+    Each count only covers rows that survived the earlier rules, exactly as
+    the cleaners apply them. Pass a stored ``sales_line_summary`` to count
+    from it instead of scanning the raw lines again.
+    """
+    sales = sales_cleaning_audit(raw_sales, tolerance, summary)
+    return sales.unionByName(_metrics_as_rows(recipe_audit_counts(raw_recipes)))
+
+
+def sales_cleaning_audit(raw_sales: DataFrame, tolerance: float = 0.05, summary: DataFrame | None = None) -> DataFrame:
+    """The five order-line metrics of ``cleaning_audit`` as (metric, value) rows."""
+    if summary is None:
+        summary = sales_line_summary(raw_sales, tolerance)
+    return _metrics_as_rows(sales_audit_counts(summary))
 
 
 def _metrics_as_rows(counts: DataFrame) -> DataFrame:

@@ -46,9 +46,14 @@ def run_forecast(
     config: RunConfig = RunConfig(),
     fitter: forecasting.Fitter | None = None,
     checkpoint: bool = True,
+    daily_stored: bool = False,
 ) -> ForecastResult:
-    """Route, fit, backtest and forecast every SKU of a daily series table."""
-    if checkpoint:
+    """Route, fit, backtest and forecast every SKU of a daily series table.
+
+    ``daily_stored`` says the series is already read from stored files, so
+    only the model output needs its lineage cut.
+    """
+    if checkpoint and not daily_stored:
         daily = cut_lineage(daily)
     last_date = forecasting.last_sale_date(daily)
     routes = forecasting.route_series(daily, config.min_history)
@@ -173,7 +178,21 @@ def replenish(
     replaces partial output.
     """
     daily = analytics.daily_sku_demand(sales)
-    fc = run_forecast(daily, config, fitter)
+    return replenish_daily(daily, recipes, config, fitter, output_dir, generated_at, audit)
+
+
+def replenish_daily(
+    daily: DataFrame,
+    recipes: DataFrame,
+    config: RunConfig = RunConfig(),
+    fitter: forecasting.Fitter | None = None,
+    output_dir: str | None = None,
+    generated_at: dt.datetime | None = None,
+    audit: DataFrame | None = None,
+    daily_stored: bool = False,
+) -> ReplenishmentResult:
+    """``replenish`` from the daily demand series instead of clean lines."""
+    fc = run_forecast(daily, config, fitter, daily_stored=daily_stored)
     order = replenishment.purchase_order(fc.weekly, recipes, config.safety_buffer)
     summary = run_summary(fc.evaluation, order, fc.window, generated_at or dt.datetime.now(), config)
     if output_dir:
@@ -195,11 +214,17 @@ def replenishment_run(
     output_dir: str | None = None,
     generated_at: dt.datetime | None = None,
 ) -> ReplenishmentResult:
-    """Raw order lines and raw recipes to the ranked weekly purchase order."""
-    sales = cleaning.clean_sales(raw_sales, config.price_tolerance)
+    """Raw order lines and raw recipes to the ranked weekly purchase order.
+
+    The raw lines are read once: cleaning and the (SKU, day) aggregate run in
+    that scan, and the stored aggregate feeds both the daily series and the
+    cleaning audit.
+    """
+    summary = cut_lineage(cleaning.sales_line_summary(raw_sales, config.price_tolerance))
+    daily = analytics.daily_sku_demand_from_summary(summary)
     recipes = cleaning.clean_recipes(raw_recipes)
-    audit = cleaning.cleaning_audit(raw_sales, raw_recipes, config.price_tolerance)
-    return replenish(sales, recipes, config, fitter, output_dir, generated_at, audit)
+    audit = cleaning.cleaning_audit(raw_sales, raw_recipes, config.price_tolerance, summary=summary)
+    return replenish_daily(daily, recipes, config, fitter, output_dir, generated_at, audit, daily_stored=True)
 
 
 def mean_forecast_replenishment(sales: DataFrame, recipes: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:

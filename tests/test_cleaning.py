@@ -111,3 +111,15 @@ def test_empty_input_gives_empty_typed_output(spark):
     out = cleaning.clean_sales(empty)
     assert out.count() == 0
     assert dict(out.dtypes)["quantity"] == "double"
+
+
+def test_line_summary_gives_the_same_daily_series_and_audit(spark, dirty):
+    summary = cleaning.sales_line_summary(dirty)
+    from_summary = analytics.daily_sku_demand_from_summary(summary)
+    direct = analytics.daily_sku_demand(cleaning.clean_sales(dirty))
+    assert sorted(map(tuple, from_summary.collect())) == sorted(map(tuple, direct.collect()))
+    recipes = raw_recipes(spark, [("a_m", "Onion", "20"), (None, "Salt", "1")])
+    stored = sorted(map(tuple, cleaning.cleaning_audit(dirty, recipes, summary=summary).collect()))
+    scanned = sorted(map(tuple, cleaning.cleaning_audit(dirty, recipes).collect()))
+    assert stored == scanned
+    assert dict(stored)["sales_rows_kept"] == cleaning.clean_sales(dirty).count()
