@@ -71,14 +71,21 @@ def price_histogram_by_size(sales: DataFrame, bins: int = 30) -> DataFrame:
     closed on the left and the last one on both sides. A constant price uses
     the range lo-0.5 .. hi+0.5. Empty bins are listed with a count of 0.
 
-    The ranges have at most one row per size code (five), so they are
-    broadcast to the line scan; the lines themselves never move, only the
-    per-task partial counts of (size, bin).
+    The lines are read once: they are first collapsed to a count per
+    (size, price), with a partial aggregate in every task, and both the ranges
+    and the bin counts come from that aggregate. The ranges have at most one
+    row per size code (five), so they are broadcast to it.
     """
-    priced = sales.filter(F.col("unit_price").isNotNull() & F.col("size").isin(SIZE_CODES)).select(
-        "size", "unit_price"
+    priced = (
+        sales.filter(F.col("unit_price").isNotNull() & F.col("size").isin(SIZE_CODES))
+        .groupBy("size", "unit_price")
+        .agg(F.count(F.lit(1)).alias("lines"))
     )
-    ranges = priced.groupBy("size").agg(F.min("unit_price").alias("lo0"), F.max("unit_price").alias("hi0"))
+    # The bounds read the per-price count (always positive), so the optimiser
+    # keeps the per-price aggregate under them and both branches share its
+    # exchange: one scan of the lines.
+    counted_price = F.when(F.col("lines") > 0, F.col("unit_price"))
+    ranges = priced.groupBy("size").agg(F.min(counted_price).alias("lo0"), F.max(counted_price).alias("hi0"))
     ranges = ranges.select(
         "size",
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
@@ -91,7 +98,7 @@ def price_histogram_by_size(sales: DataFrame, bins: int = 30) -> DataFrame:
     up = F.when((guess < bins - 1) & (lo + (guess + 1) * w <= x), guess + 1).otherwise(guess)
     bin_index = F.when((up >= 1) & (lo + up * w > x), up - 1).otherwise(up)
     counts = priced.join(F.broadcast(ranges), "size").groupBy("size", bin_index.alias("bin")).agg(
-        F.count(F.lit(1)).alias("line_count")
+        F.sum("lines").alias("line_count")
     )
     grid = ranges.select("size", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, ["size", "bin"], "left").select(
