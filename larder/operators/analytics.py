@@ -116,24 +116,26 @@ def weekday_hour_pivot(sales: DataFrame) -> DataFrame:
     Hours are those seen in any line with a readable time. A weekday with timed
     lines shows 0 for hours it has none in; a weekday with no timed line shows
     null for every hour.
+
+    The lines are aggregated once into weekday x hour cells. There are at most
+    7 x 24 of them, so they are packed into one row and the grid of every
+    weekday with every seen hour is built from that row, without reading the
+    lines again.
     """
     timed = sales.select(
         weekday_monday0("order_date").alias("weekday"), hour_of_time("order_time").alias("hour"), "quantity"
     ).filter(F.col("hour").isNotNull())
-    cells = timed.groupBy("weekday", "hour").agg(F.sum("quantity").alias("cell_units"))
-    hours = cells.agg(F.collect_set("hour").alias("hours"))
-    grid = hours.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"), "hours").select(
-        "weekday", F.explode("hours").alias("hour")
+    cells = timed.groupBy("weekday", "hour").agg(F.sum("quantity").alias("units"))
+    packed = cells.agg(F.collect_list(F.struct("weekday", "hour", "units")).alias("cells"))
+    hours = F.array_distinct(F.transform("cells", lambda c: c["hour"]))
+    grid = packed.select("cells", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")).select(
+        "cells", "weekday", F.explode(hours).alias("hour")
     )
-    active = cells.select("weekday").distinct().withColumn("active", F.lit(True))
-    return (
-        grid.join(cells, ["weekday", "hour"], "left")
-        .join(active, "weekday", "left")
-        .select(
-            "weekday",
-            "hour",
-            F.when(F.col("active"), F.coalesce(F.col("cell_units"), F.lit(0.0))).alias("units"),
-        )
+    day, hour = F.col("weekday"), F.col("hour")
+    active = F.exists("cells", lambda c: c["weekday"] == day)
+    cell = F.get(F.filter("cells", lambda c: (c["weekday"] == day) & (c["hour"] == hour)), 0)
+    return grid.select(
+        "weekday", "hour", F.when(active, F.coalesce(cell["units"], F.lit(0.0))).alias("units")
     )
 
 
@@ -214,14 +216,24 @@ def calendar_features(daily: DataFrame) -> DataFrame:
 
 
 def weekly_totals_with_gaps(df: DataFrame, key: str, date_col: str, value: str, out: str) -> DataFrame:
-    """Sum ``value`` per key and week ending Sunday, with empty weeks inside each key's span as 0."""
+    """Sum ``value`` per key and week ending Sunday, with empty weeks inside each key's span as 0.
+
+    Each weekly total also emits the empty weeks up to the key's next week
+    with a total (found with ``lead`` over the key's weeks), so the input is
+    aggregated once and no join or second pass is needed.
+    """
     weekly = df.groupBy(key, week_ending_sunday(date_col).alias("week_end")).agg(F.sum(value).alias(out))
-    spans = weekly.groupBy(key).agg(F.min("week_end").alias("first"), F.max("week_end").alias("last"))
-    weeks = spans.select(
-        key, F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_end")
+    following = F.lead("week_end").over(Window.partitionBy(key).orderBy("week_end"))
+    last_empty = F.coalesce(F.date_sub("following", 7), F.col("week_end"))
+    spread = weekly.withColumn("following", following).select(
+        key,
+        out,
+        F.posexplode(F.sequence("week_end", last_empty, F.expr("INTERVAL 7 DAYS"))).alias("offset", "week"),
     )
-    return weeks.join(weekly, [key, "week_end"], "left").select(
-        key, "week_end", F.coalesce(F.col(out), F.lit(0.0)).alias(out)
+    return spread.select(
+        key,
+        F.col("week").alias("week_end"),
+        F.when(F.col("offset") == 0, F.coalesce(F.col(out), F.lit(0.0))).otherwise(F.lit(0.0)).alias(out),
     )
 
 

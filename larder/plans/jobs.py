@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.config import RunConfig
 from larder.operators import analytics, approximate, cleaning, forecasting, replenishment
 from larder.plans import intake, runs
-from larder.session import run_dir
+from larder.session import cut_lineage, run_dir
 from larder.sources import workbooks
 from larder.sources.sinks import write_csv, write_table
 from larder.sources.tables import read_order_lines, read_recipe_lines, read_workbook_files
@@ -222,7 +222,8 @@ def mean_fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = _daily(spark, data_dir)
+    # The series is read twice (routes and rows); storing it keeps that to one scan.
+    daily = cut_lineage(_daily(spark, data_dir))
     routes = forecasting.route_series(daily, CONFIG.min_history)
     return forecasting.holdout_split(daily, routes, CONFIG.holdout_days, CONFIG.min_history)
 
