@@ -215,7 +215,8 @@ def route_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = _daily(spark, data_dir)
+    # The last date and the routes both read the series; storing it keeps that to one scan.
+    daily = cut_lineage(_daily(spark, data_dir))
     last = forecasting.last_sale_date(daily)
     routes = forecasting.route_series(daily, CONFIG.min_history).filter(F.col("method") == forecasting.FALLBACK)
     return forecasting.mean_fallback_forecast(routes, last, CONFIG.horizon, CONFIG.fallback_band)
