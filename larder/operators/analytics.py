@@ -276,3 +276,29 @@ def daily_order_summary(sales: DataFrame) -> DataFrame:
     return daily.withColumn(
         "avg_order_value", F.when(F.col("orders") > 0, F.col("revenue") / F.col("orders"))
     )
+
+
+def deduplicated_daily_demand(sales: DataFrame) -> DataFrame:
+    """Daily units per SKU with every received line counted once, beside the figure with repeats.
+
+    Lines received more than once share a line id and are copies, so each id
+    is collapsed to one line (the smallest of its copies, for a deterministic
+    pick) with its copy count. ``y`` counts each line once, ``y_with_repeats``
+    is what ``daily_sku_demand`` reports, and ``extra_copies`` is how many
+    repeated lines went into that day. The first aggregate runs a partial
+    stage per task, so a heavily repeated id is collapsed before the shuffle.
+    """
+    lines = (
+        sales.filter(F.col("sku").isNotNull())
+        .groupBy("line_id")
+        .agg(
+            F.min(F.struct("order_date", "sku", "quantity")).alias("line"),
+            F.count(F.lit(1)).alias("copies"),
+        )
+    )
+    quantity, copies = F.col("line.quantity"), F.col("copies")
+    return lines.groupBy(F.col("line.sku").alias("sku"), F.col("line.order_date").alias("ds")).agg(
+        F.sum(quantity).alias("y"),
+        F.sum(quantity * copies).alias("y_with_repeats"),
+        F.sum(copies - 1).alias("extra_copies"),
+    )

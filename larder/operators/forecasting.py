@@ -100,6 +100,36 @@ def route_series(daily: DataFrame, min_history: int = 20) -> DataFrame:
     )
 
 
+def sku_lifecycle(daily: DataFrame, horizon: int = 7, min_history: int = 20) -> DataFrame:
+    """Per SKU: first and last sale, days sold, span, days since its last sale and forecast days.
+
+    ``forecast_days`` is how many days of the coming week the SKU's forecast
+    covers with each SKU anchored at its own last sale: a seasonal SKU that
+    stopped selling d days before the global last date gets max(0, H - d), a
+    fallback SKU always gets H. SKUs below H add less than a week to the
+    purchase order; at 0 they add nothing, which points at retired items.
+    The global last date comes from a window over the per-SKU rows, whose
+    count follows the menu, not the sales volume.
+    """
+    per_sku = daily.groupBy("sku").agg(
+        F.min("ds").alias("first_sale"),
+        F.max("ds").alias("last_sale"),
+        F.count(F.lit(1)).alias("days_sold"),
+    )
+    since = F.datediff(F.max("last_sale").over(Window.partitionBy()), F.col("last_sale"))
+    seasonal = F.col("days_sold") >= min_history
+    return per_sku.select(
+        "sku",
+        "first_sale",
+        "last_sale",
+        "days_sold",
+        (F.datediff("last_sale", "first_sale") + 1).alias("span_days"),
+        since.alias("days_since_last_sale"),
+        F.when(seasonal, F.lit(SEASONAL)).otherwise(F.lit(FALLBACK)).alias("method"),
+        F.when(seasonal, F.greatest(F.lit(horizon) - since, F.lit(0))).otherwise(F.lit(horizon)).alias("forecast_days"),
+    )
+
+
 def mean_fallback_forecast(
     routes: DataFrame, last_date: dt.date, horizon: int = 7, band: tuple[float, float] = (0.7, 1.3)
 ) -> DataFrame:

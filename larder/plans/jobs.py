@@ -191,6 +191,10 @@ def daily_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_order_summary(_sales(spark, data_dir))
 
 
+def deduplicated_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.deduplicated_daily_demand(_sales(spark, data_dir))
+
+
 def approx_price_quantiles_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_price_quantiles_by_size(_sales(spark, data_dir))
 
@@ -214,6 +218,10 @@ def route_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.route_series(_daily(spark, data_dir), CONFIG.min_history)
 
 
+def sku_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.sku_lifecycle(_daily(spark, data_dir), CONFIG.horizon, CONFIG.min_history)
+
+
 def mean_fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     # The last date and the routes both read the series; storing it keeps that to one scan.
     daily = cut_lineage(_daily(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from larder.operators import analytics
+from larder.operators import analytics, cleaning
 
 D = dt.date
 
@@ -60,3 +60,33 @@ def test_units_by_weekday_has_seven_rows(spark):
     assert [r.day_name for r in rows][:2] == ["Monday", "Tuesday"]
     assert [r.units for r in rows] == [None, None, None, None, 3.0, None, None]
     assert [r.is_weekend for r in rows] == [False] * 4 + [True] * 3
+
+
+def test_deduplicated_daily_demand_counts_each_line_once(spark):
+    from larder.sources.tables import RAW_ORDER_LINES_SCHEMA
+    from tests.rows import LOADED
+
+    def line(line_id, sku, qty, date="2015-01-01", name="Alpha"):
+        return (line_id, line_id, sku, qty, date, "12:00:00", "10.00", None, "M", "Classic", None, name, LOADED)
+
+    # Invented lines: id 1 received three times, id 4 has neither SKU nor name.
+    raw = spark.createDataFrame(
+        [
+            line(1, "a_m", "2"),
+            line(1, "a_m", "2"),
+            line(1, "a_m", "2"),
+            line(2, "a_m", "0.5"),
+            line(3, "b_l", "1", date="2015-01-02"),
+            line(4, None, "5", name=None),
+            line(5, "a_m", "x"),
+        ],
+        RAW_ORDER_LINES_SCHEMA,
+    )
+    sales = cleaning.clean_sales(raw)
+    got = sorted(map(tuple, analytics.deduplicated_daily_demand(sales).collect()))
+    assert got == [
+        ("a_m", dt.date(2015, 1, 1), 2.5, 6.5, 2),
+        ("b_l", dt.date(2015, 1, 2), 1.0, 1.0, 0),
+    ]
+    with_repeats = {(r.sku, r.ds): r.y for r in analytics.daily_sku_demand(sales).collect()}
+    assert {(r[0], r[1]): r[3] for r in got} == with_repeats

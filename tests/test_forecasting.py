@@ -120,3 +120,18 @@ def test_calendar_features_iso_week(spark):
     df = spark.createDataFrame([("a", dt.date(2016, 1, 3), 1.0)], "sku string, ds date, y double")
     r = analytics.calendar_features(df).first()
     assert (r.weekday, r.month, r.week) == (6, 1, 53)
+
+
+def test_sku_lifecycle_forecast_days(spark):
+    start = dt.date(2015, 1, 1)
+    rows = [("steady", start + dt.timedelta(days=i), 1.0) for i in range(30)]
+    rows += [("stale", start + dt.timedelta(days=i), 1.0) for i in range(25)]
+    rows += [("gone", start + dt.timedelta(days=i), 1.0) for i in range(20)]
+    rows += [("rare", start + dt.timedelta(days=3), 2.0)]
+    daily = spark.createDataFrame(rows, "sku string, ds date, y double")
+    got = {r.sku: r for r in forecasting.sku_lifecycle(daily, horizon=7, min_history=20).collect()}
+    assert (got["steady"].days_since_last_sale, got["steady"].forecast_days) == (0, 7)
+    assert (got["stale"].days_since_last_sale, got["stale"].forecast_days) == (5, 2)
+    assert (got["gone"].days_since_last_sale, got["gone"].forecast_days, got["gone"].method) == (10, 0, "seasonal")
+    assert (got["rare"].method, got["rare"].forecast_days, got["rare"].span_days) == ("mean_fallback", 7, 1)
+    assert got["steady"].span_days == 30 and got["steady"].first_sale == start
