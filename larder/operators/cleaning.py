@@ -305,10 +305,22 @@ def cleaning_audit(
 
 
 def sales_cleaning_audit(raw_sales: DataFrame, tolerance: float = 0.05, summary: DataFrame | None = None) -> DataFrame:
-    """The five order-line metrics of ``cleaning_audit`` as (metric, value) rows."""
-    if summary is None:
-        summary = sales_line_summary(raw_sales, tolerance)
-    return _metrics_as_rows(sales_audit_counts(summary))
+    """The five order-line metrics of ``cleaning_audit`` as (metric, value) rows.
+
+    Without a stored summary the counts are one global aggregate over the
+    annotated lines (one row per task is shuffled).
+    """
+    if summary is not None:
+        return _metrics_as_rows(sales_audit_counts(summary))
+    a = annotate_sales(raw_sales, tolerance)
+    counts = a.agg(
+        F.count_if(~F.col("date_ok")).alias("bad_dates"),
+        F.count_if(F.col("date_ok") & ~F.col("quantity_ok")).alias("bad_quantities"),
+        F.count_if(F.col("kept") & F.col("sku_missing")).alias("missing_skus"),
+        F.count_if(F.col("kept") & F.col("repaired")).alias("repaired_totals"),
+        F.count_if(F.col("kept")).alias("sales_rows_kept"),
+    )
+    return _metrics_as_rows(counts)
 
 
 def _metrics_as_rows(counts: DataFrame) -> DataFrame:
