@@ -333,6 +333,109 @@ def fit_series_models(
     return series.groupBy("sku").applyInPandas(make_series_fitter(last_date, config, fitter), MODEL_OUTPUT_SCHEMA)
 
 
+ROLLING_SCHEMA = T.StructType(
+    [
+        T.StructField("sku", T.StringType()),
+        T.StructField("cutoff", T.DateType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("yhat", T.DoubleType()),
+    ]
+)
+
+
+def make_rolling_fitter(config: RunConfig, cutoffs: int, fitter: Fitter | None = None):
+    """The grouped function of the rolling backtest: one fit per cutoff of one SKU.
+
+    Cutoff k (1..cutoffs) is the SKU's last sale minus k x horizon days. The
+    model sees only days up to the cutoff and predicts the days with a sale in
+    the following horizon days; a cutoff with fewer than ``min_history``
+    training days, or no sale after it, is skipped. A failed fit leaves null
+    predictions for its cutoff.
+    """
+    fit = fitter or default_fitter
+    horizon = config.horizon
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        sku = str(pdf["sku"].iloc[0])
+        pdf = pdf.sort_values("ds", kind="stable")
+        days = _to_days(pdf["ds"])
+        y = pdf["y"].to_numpy(dtype=float)
+        last = days.max()
+        frames = []
+        for k in range(1, cutoffs + 1):
+            cutoff = last - k * horizon
+            train = days <= cutoff
+            scored = (days > cutoff) & (days <= cutoff + horizon)
+            if train.sum() < config.min_history or not scored.any():
+                continue
+            try:
+                pred = np.asarray(fit(sku, days[train], y[train], config).predict(days[scored]), dtype=float)
+                pred = np.where(np.isfinite(pred), np.maximum(pred, 0.0), np.nan)
+            except Exception:
+                pred = np.full(int(scored.sum()), np.nan)
+            n = int(scored.sum())
+            frames.append(
+                pd.DataFrame(
+                    {
+                        "sku": [sku] * n,
+                        "cutoff": _to_dates(np.full(n, cutoff)),
+                        "ds": _to_dates(days[scored]),
+                        "y": y[scored],
+                        "yhat": pred,
+                    }
+                )
+            )
+        if not frames:
+            empty = {"sku": object, "cutoff": object, "ds": object, "y": float, "yhat": float}
+            return pd.DataFrame({name: pd.Series([], dtype=kind) for name, kind in empty.items()})
+        return pd.concat(frames, ignore_index=True)
+
+    return run
+
+
+def rolling_backtest(
+    daily: DataFrame,
+    routes: DataFrame,
+    config: RunConfig = RunConfig(),
+    cutoffs: int = 4,
+    fitter: Fitter | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Forecast against actual units per modelled SKU for several weekly cutoffs.
+
+    A single hold-out week scores only SKUs that sold on one particular day;
+    scoring the weeks after ``cutoffs`` successive origins gives every
+    regular or irregular seller several scores. One row per SKU and cutoff:
+    days scored (days with a sale), actual and forecast units over those days,
+    the mean absolute percentage error per day (null if a prediction is
+    missing) and the error of the week total. Fits run as one grouped call per
+    SKU, spread over the cores as in ``fit_series_models``.
+    """
+    n = partitions or fit_partitions(daily.sparkSession)
+    modelled = routes.filter(F.col("method") == SEASONAL).select("sku")
+    series = daily.join(modelled, "sku", "left_semi").select("sku", "ds", "y").repartition(n, "sku")
+    scored = series.groupBy("sku").applyInPandas(make_rolling_fitter(config, cutoffs, fitter), ROLLING_SCHEMA)
+    err = F.abs(F.col("y") - F.col("yhat")) / F.abs(F.col("y"))
+    per_cutoff = scored.groupBy("sku", "cutoff").agg(
+        F.count(F.lit(1)).alias("days_scored"),
+        F.sum("y").alias("actual_units"),
+        F.sum("yhat").alias("forecast_units"),
+        F.when(F.count("yhat") == F.count(F.lit(1)), F.avg(err)).alias("mape"),
+        F.count("yhat").alias("predicted_days"),
+    )
+    week_error = F.abs(F.col("forecast_units") - F.col("actual_units")) / F.col("actual_units")
+    return per_cutoff.select(
+        "sku",
+        "cutoff",
+        "days_scored",
+        "actual_units",
+        F.when(F.col("predicted_days") == F.col("days_scored"), F.col("forecast_units")).alias("forecast_units"),
+        "mape",
+        F.when(F.col("predicted_days") == F.col("days_scored"), week_error).alias("week_error"),
+    )
+
+
 def seasonal_forecast_rows(model_output: DataFrame) -> DataFrame:
     """Forecast rows of SKUs whose full fit succeeded, tagged 'seasonal'."""
     return model_output.filter(F.col("kind") == "forecast").select(

@@ -276,6 +276,12 @@ def overall_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.overall_mape(_forecast_run(spark, data_dir).evaluation)
 
 
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = cut_lineage(_daily(spark, data_dir))
+    routes = forecasting.route_series(daily, CONFIG.min_history)
+    return forecasting.rolling_backtest(daily, routes, CONFIG)
+
+
 def global_anchor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast_run(spark, data_dir, RunConfig(anchor="global")).forecast
 

@@ -135,3 +135,66 @@ def test_sku_lifecycle_forecast_days(spark):
     assert (got["gone"].days_since_last_sale, got["gone"].forecast_days, got["gone"].method) == (10, 0, "seasonal")
     assert (got["rare"].method, got["rare"].forecast_days, got["rare"].span_days) == ("mean_fallback", 7, 1)
     assert got["steady"].span_days == 30 and got["steady"].first_sale == start
+
+
+class _MeanModel:
+    def __init__(self, level):
+        self.level = level
+
+    def predict(self, days):
+        return np.full(len(days), self.level)
+
+
+def _mean_fitter(sku, days, y, config):
+    if sku == "broken":
+        raise RuntimeError("fit failed")
+    return _MeanModel(float(np.mean(y)))
+
+
+def test_rolling_backtest_cutoffs_and_values(spark):
+    start = dt.date(2015, 1, 1)
+    # Invented series: 'ramp' sells 1, 2, 3, ... units a day; 'short' has too little history.
+    rows = [("ramp", start + dt.timedelta(days=i), float(i + 1)) for i in range(40)]
+    rows += [("broken", start + dt.timedelta(days=i), 1.0) for i in range(40)]
+    rows += [("short", start + dt.timedelta(days=i), 1.0) for i in range(28)]
+    daily = spark.createDataFrame(rows, "sku string, ds date, y double")
+    routes = forecasting.route_series(daily, 20)
+    got = forecasting.rolling_backtest(daily, routes, RunConfig(), cutoffs=4, fitter=_mean_fitter, partitions=4)
+    ramp = {r.cutoff: r for r in got.filter("sku = 'ramp'").collect()}
+    # Last day is day 39; cutoffs at 32, 25, 18 (too short: 19 training days) and 11 (too short).
+    assert sorted(ramp) == [start + dt.timedelta(days=25), start + dt.timedelta(days=32)]
+    week = ramp[start + dt.timedelta(days=25)]
+    level = np.mean(np.arange(1, 27))
+    actual = np.arange(27, 34, dtype=float)
+    assert week.days_scored == 7 and week.actual_units == actual.sum()
+    assert week.forecast_units == pytest.approx(7 * level)
+    assert week.mape == pytest.approx(np.mean(np.abs(actual - level) / actual))
+    assert week.week_error == pytest.approx(abs(7 * level - actual.sum()) / actual.sum())
+    broken = got.filter("sku = 'broken'").collect()
+    assert len(broken) == 2 and all(r.mape is None and r.forecast_units is None for r in broken)
+    # Last day 27: only the cutoff at day 20 leaves 20 training days.
+    assert [r.cutoff for r in got.filter("sku = 'short'").collect()] == [start + dt.timedelta(days=20)]
+
+
+def test_rolling_backtest_sees_no_day_after_its_cutoff(spark):
+    start = dt.date(2015, 1, 1)
+    base = [("s", start + dt.timedelta(days=i), 1.0 + (i % 7)) for i in range(60)]
+    changed = [(s, d, y * 10 if d > start + dt.timedelta(days=52) else y) for s, d, y in base]
+    outputs = []
+    for rows in (base, changed):
+        daily = spark.createDataFrame(rows, "sku string, ds date, y double")
+        got = forecasting.rolling_backtest(daily, forecasting.route_series(daily, 20), RunConfig(), cutoffs=3)
+        outputs.append({r.cutoff: r.forecast_units for r in got.collect()})
+    cutoff = start + dt.timedelta(days=52)
+    assert outputs[0][cutoff] == pytest.approx(outputs[1][cutoff])
+    assert outputs[0][start + dt.timedelta(days=45)] == pytest.approx(outputs[1][start + dt.timedelta(days=45)])
+
+
+def test_rolling_backtest_of_a_noise_free_weekly_pattern_is_accurate(spark):
+    start = dt.date(2015, 1, 1)
+    pattern = [10.0, 12.0, 11.0, 14.0, 20.0, 26.0, 18.0]
+    rows = [("w", start + dt.timedelta(days=i), pattern[(start + dt.timedelta(days=i)).weekday()]) for i in range(400)]
+    daily = spark.createDataFrame(rows, "sku string, ds date, y double")
+    got = forecasting.rolling_backtest(daily, forecasting.route_series(daily, 20), RunConfig(), cutoffs=4).collect()
+    assert len(got) == 4
+    assert max(r.mape for r in got) < 0.05
