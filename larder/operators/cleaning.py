@@ -20,7 +20,7 @@ Repeated lines are kept: re-sent lines are reported by ``repeated_line_audit``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.functions import (
@@ -41,16 +41,22 @@ NUMERIC_SALES_COLUMNS = ("quantity", "unit_price", "total_price")
 # ---------------------------------------------------------------------------
 
 
-def parse_order_dates(sales: DataFrame, keep_raw: str | None = None) -> DataFrame:
+def parse_order_dates(
+    sales: DataFrame, keep_raw: str | None = None, observation: Observation | str | None = None
+) -> DataFrame:
     """Replace order_date text by its day and drop rows whose date cannot be read.
 
     With ``keep_raw``, the original text is kept in a column of that name.
+    With ``observation``, the number of dropped rows is reported as the
+    ``bad_dates`` metric of whatever action computes the result, in the same
+    scan.
     """
     if keep_raw:
         sales = sales.withColumn(keep_raw, F.col("order_date"))
-    return sales.withColumn("order_date", parse_iso_date("order_date")).filter(
-        F.col("order_date").isNotNull()
-    )
+    parsed = sales.withColumn("order_date", parse_iso_date("order_date"))
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count_if(F.col("order_date").isNull()).alias("bad_dates"))
+    return parsed.filter(F.col("order_date").isNotNull())
 
 
 def coerce_numeric(df: DataFrame, columns: tuple[str, ...] = NUMERIC_SALES_COLUMNS) -> DataFrame:
@@ -58,8 +64,15 @@ def coerce_numeric(df: DataFrame, columns: tuple[str, ...] = NUMERIC_SALES_COLUM
     return df.withColumns({c: parse_number(c) for c in columns})
 
 
-def filter_valid_quantity(sales: DataFrame) -> DataFrame:
-    """Keep rows with a positive quantity; fractions stay. Expects a numeric quantity."""
+def filter_valid_quantity(sales: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+    """Keep rows with a positive quantity; fractions stay. Expects a numeric quantity.
+
+    With ``observation``, the number of dropped rows is reported as the
+    ``bad_quantities`` metric of whatever action computes the result.
+    """
+    if observation is not None:
+        dropped = F.count_if(~F.coalesce(F.col("quantity") > 0, F.lit(False)))
+        sales = sales.observe(observation, dropped.alias("bad_quantities"))
     return sales.filter(F.col("quantity") > 0)
 
 
@@ -312,15 +325,36 @@ def sales_cleaning_audit(raw_sales: DataFrame, tolerance: float = 0.05, summary:
     """
     if summary is not None:
         return _metrics_as_rows(sales_audit_counts(summary))
-    a = annotate_sales(raw_sales, tolerance)
-    counts = a.agg(
+    counts = annotate_sales(raw_sales, tolerance).agg(*sales_audit_metrics())
+    return _metrics_as_rows(counts)
+
+
+def sales_audit_metrics() -> list[Column]:
+    """The order-line audit counts as aggregate expressions over ``annotate_sales`` rows."""
+    return [
         F.count_if(~F.col("date_ok")).alias("bad_dates"),
         F.count_if(F.col("date_ok") & ~F.col("quantity_ok")).alias("bad_quantities"),
         F.count_if(F.col("kept") & F.col("sku_missing")).alias("missing_skus"),
         F.count_if(F.col("kept") & F.col("repaired")).alias("repaired_totals"),
         F.count_if(F.col("kept")).alias("sales_rows_kept"),
-    )
-    return _metrics_as_rows(counts)
+    ]
+
+
+def clean_sales_observed(raw: DataFrame, observation: Observation, tolerance: float = 0.05) -> DataFrame:
+    """``clean_sales`` that also reports the order-line audit counts through ``observation``.
+
+    The counts are gathered over every raw row in the same scan that produces
+    the clean lines, and are final once an action over the result has run.
+    """
+    annotated = annotate_sales(raw, tolerance).observe(observation, *sales_audit_metrics())
+    columns = [c for c in CLEAN_SALES_COLUMNS if c in annotated.columns]
+    return annotated.filter("kept").select(*columns)
+
+
+def observed_counts(spark, observation: Observation) -> DataFrame:
+    """The metrics of a finished observation as (metric, value) rows, in the order they were declared."""
+    values = observation.get
+    return spark.createDataFrame([(k, int(v)) for k, v in values.items()], "metric string, value bigint")
 
 
 def _metrics_as_rows(counts: DataFrame) -> DataFrame:

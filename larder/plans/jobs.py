@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RunConfig
@@ -64,8 +64,10 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with a readable date; the dropped count is the observed metric ``bad_dates``."""
     raw = read_order_lines(spark, data_dir)
-    return cleaning.parse_order_dates(raw, keep_raw="raw_order_date").select("line_id", "raw_order_date", "order_date")
+    parsed = cleaning.parse_order_dates(raw, keep_raw="raw_order_date", observation="parse_order_dates")
+    return parsed.select("line_id", "raw_order_date", "order_date")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +76,10 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_valid_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with a positive quantity; the dropped count is the observed metric ``bad_quantities``."""
     raw = read_order_lines(spark, data_dir)
-    return cleaning.filter_valid_quantity(cleaning.coerce_numeric(raw, ("quantity",))).select("line_id", "quantity")
+    numeric = cleaning.coerce_numeric(raw, ("quantity",))
+    return cleaning.filter_valid_quantity(numeric, observation="filter_valid_quantity").select("line_id", "quantity")
 
 
 def impute_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +103,16 @@ def repair_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the order lines and store them as the clean sales table (overwritten)."""
-    path = os.path.join(run_dir(spark, "clean_sales"), "clean_sales")
-    write_table(_sales(spark, data_dir), path)
+    """Clean the order lines and store them as the clean sales table (overwritten).
+
+    The order-line audit counts are gathered in the same scan and written
+    beside the table as ``cleaning_audit`` (CSV).
+    """
+    out = run_dir(spark, "clean_sales")
+    path = os.path.join(out, "clean_sales")
+    audit = Observation("clean_sales_audit")
+    write_table(cleaning.clean_sales_observed(read_order_lines(spark, data_dir), audit, CONFIG.price_tolerance), path)
+    write_csv(cleaning.observed_counts(spark, audit), os.path.join(out, "cleaning_audit"))
     return spark.read.parquet(path)
 
 
@@ -129,7 +140,11 @@ def clean_recipe_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recipes(spark, data_dir)
+    """Clean recipe lines; the filled-weight and distinct-SKU counts are written as ``recipe_audit`` (CSV)."""
+    raw = read_recipe_lines(spark, data_dir)
+    counts = cleaning.recipe_audit_counts(raw).select("filled_weights", "recipe_skus")
+    write_csv(counts, os.path.join(run_dir(spark, "clean_recipes"), "recipe_audit"))
+    return cleaning.clean_recipes(raw)
 
 
 # --- Summaries -------------------------------------------------------------------

@@ -123,3 +123,22 @@ def test_line_summary_gives_the_same_daily_series_and_audit(spark, dirty):
     scanned = sorted(map(tuple, cleaning.cleaning_audit(dirty, recipes).collect()))
     assert stored == scanned
     assert dict(stored)["sales_rows_kept"] == cleaning.clean_sales(dirty).count()
+
+
+def test_observed_counts_equal_the_audit(spark, dirty):
+    from pyspark.sql import Observation
+
+    audit = Observation("audit")
+    kept = cleaning.clean_sales_observed(dirty, audit).count()
+    observed = dict(cleaning.observed_counts(spark, audit).collect())
+    expected = dict(cleaning.sales_cleaning_audit(dirty).collect())
+    assert observed == expected and observed["sales_rows_kept"] == kept
+
+    dates = Observation("dates")
+    parsed = cleaning.parse_order_dates(dirty, observation=dates).count()
+    assert dates.get == {"bad_dates": dirty.count() - parsed}
+
+    quantities = Observation("quantities")
+    numeric = cleaning.coerce_numeric(dirty, ("quantity",))
+    valid = cleaning.filter_valid_quantity(numeric, observation=quantities).count()
+    assert quantities.get == {"bad_quantities": dirty.count() - valid}
