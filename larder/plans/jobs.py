@@ -375,14 +375,32 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Workbooks ---------------------------------------------------------------------
 
 
+def _scan_workbooks_listing_unreadable(
+    spark: SparkSession, data_dir: str, job: str, columns: list[str], prefix: str
+) -> DataFrame:
+    """Decode the matching workbooks once, list unreadable files apart, return the readable rows.
+
+    The decoded rows are stored first, so the Python decoding runs once for
+    both outputs; ``unreadable_files`` (path, error) is written beside them.
+    """
+    out = run_dir(spark, job)
+    decoded_path = os.path.join(out, "decoded")
+    write_table(workbooks.decode_workbooks(read_workbook_files(spark, data_dir), columns, prefix), decoded_path)
+    decoded = spark.read.parquet(decoded_path)
+    write_table(workbooks.unreadable_workbooks(decoded), os.path.join(out, "unreadable_files"))
+    return decoded.filter(F.col("error").isNull()).drop("error")
+
+
 def scan_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_workbook_files(spark, data_dir)
-    return workbooks.scan_workbooks(files, workbooks.SALES_WORKBOOK_COLUMNS, workbooks.SALES_PREFIX)
+    return _scan_workbooks_listing_unreadable(
+        spark, data_dir, "scan_sales_workbooks", workbooks.SALES_WORKBOOK_COLUMNS, workbooks.SALES_PREFIX
+    )
 
 
 def scan_recipe_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_workbook_files(spark, data_dir)
-    return workbooks.scan_workbooks(files, workbooks.RECIPE_WORKBOOK_COLUMNS, workbooks.RECIPE_PREFIX)
+    return _scan_workbooks_listing_unreadable(
+        spark, data_dir, "scan_recipe_workbook", workbooks.RECIPE_WORKBOOK_COLUMNS, workbooks.RECIPE_PREFIX
+    )
 
 
 def ingest_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
