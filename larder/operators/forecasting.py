@@ -16,6 +16,9 @@ date and ``H`` the horizon.
   date, so a validation day is only covered when the SKU sold exactly
   ``holdout_days`` before ``m``; otherwise the error is null. With
   ``anchor='global'`` the model predicts the validation days themselves.
+* ``rolling_backtest`` scores several weekly cutoffs per SKU, so irregular
+  sellers are scored too; ``sku_lifecycle`` shows how many forecast days each
+  SKU gets and so which ones the series anchor leaves out of the order.
 
 Only the daily series (one row per SKU and day sold) reaches Python; its size
 is bounded by the calendar, however many lines a SKU sells. The series are
