@@ -44,3 +44,11 @@ def test_histogram_broadcasts_only_the_size_ranges(spark, sf0001, capsys):
                 below.append(deeper)
             # Whatever is broadcast sits above an aggregate, never directly on the scan.
             assert any("HashAggregate" in b or "QueryStage" in b for b in below), plan
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from larder import cli
+
+    assert "replenishment_run" in cli.available_jobs() and "clean_sales" in cli.available_jobs()
+    out = cli.main(["top_skus", sf0001, str(tmp_path / "top")])
+    assert spark.read.parquet(out).count() == 6
