@@ -198,3 +198,28 @@ def test_rolling_backtest_of_a_noise_free_weekly_pattern_is_accurate(spark):
     got = forecasting.rolling_backtest(daily, forecasting.route_series(daily, 20), RunConfig(), cutoffs=4).collect()
     assert len(got) == 4
     assert max(r.mape for r in got) < 0.05
+
+
+def test_rolling_backtest_does_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(5)
+    start = dt.date(2023, 1, 1)
+    rows = [
+        (f"s{k}", start + dt.timedelta(days=t), float(8 + 2 * np.cos(2 * np.pi * t / 7) + rng.normal()))
+        for k in range(6)
+        for t in range(90)
+        if rng.random() > 0.2
+    ]
+    daily = spark.createDataFrame(rows, "sku string, ds date, y double")
+    shuffled = daily.repartition(7).orderBy(F.rand(2))
+
+    def scores(frame, partitions):
+        routes = forecasting.route_series(frame, 20)
+        result = forecasting.rolling_backtest(frame, routes, RunConfig(), cutoffs=3, partitions=partitions)
+        return result.orderBy("sku", "cutoff").collect()
+
+    a, b = scores(daily, 2), scores(shuffled, 9)
+    assert [(r.sku, r.cutoff, r.days_scored) for r in a] == [(r.sku, r.cutoff, r.days_scored) for r in b]
+    for x, y in zip(a, b):
+        # Sums within a group may be added in another order; values agree to rounding.
+        for field in ("actual_units", "forecast_units", "mape", "week_error"):
+            assert x[field] == pytest.approx(y[field], rel=1e-12, abs=1e-12)
