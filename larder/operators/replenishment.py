@@ -99,3 +99,28 @@ def ingredient_forecast_daily(forecast: DataFrame, recipes: DataFrame) -> DataFr
         .groupBy("ds", "ingredient")
         .agg(F.sum(F.col("yhat") * F.col("grams")).alias("grams_forecast"))
     )
+
+
+def order_vs_recent_usage(order: DataFrame, daily: DataFrame, recipes: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each ordered ingredient beside the mean weekly grams sales used over the last ``weeks`` weeks.
+
+    The window is the ``7 x weeks`` days ending at the last sale date over all
+    SKUs. ``order_to_usage`` is the buffered order divided by that mean (null
+    when nothing was used), a quick check of an order against recent demand:
+    far above 1 points at an over-forecast, far below at a stale SKU left out.
+    Usage is a join of the daily series with the recipes and an aggregate per
+    ingredient; the last date is a one-row aggregate used as a constant.
+    """
+    last = daily.agg(F.max("ds")).first()[0]
+    recent = daily.filter(F.col("ds") > F.date_sub(F.lit(last), 7 * weeks)) if last else daily.filter(F.lit(False))
+    usage = ingredient_usage_history(recent, recipes).groupBy("ingredient").agg(
+        (F.sum("grams_used") / F.lit(float(weeks))).alias("mean_weekly_grams")
+    )
+    used = F.coalesce(F.col("mean_weekly_grams"), F.lit(0.0))
+    return order.join(usage, "ingredient", "left").select(
+        "rank",
+        "ingredient",
+        "with_buffer_grams",
+        used.alias("mean_weekly_grams"),
+        F.when(used != 0, F.col("with_buffer_grams") / used).alias("order_to_usage"),
+    )

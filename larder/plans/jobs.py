@@ -356,6 +356,18 @@ def replenishment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.order
 
 
+def order_vs_recent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replenishment run's order beside the last four weeks' mean weekly usage per ingredient."""
+    result = runs.replenishment_run(
+        read_order_lines(spark, data_dir),
+        read_recipe_lines(spark, data_dir),
+        CONFIG,
+        output_dir=run_dir(spark, "order_vs_recent_usage"),
+        generated_at=REPORT_TIME,
+    )
+    return replenishment.order_vs_recent_usage(result.order, result.forecast.daily, result.recipes)
+
+
 def replenishment_run_global_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     result = runs.replenishment_run(
         read_order_lines(spark, data_dir),

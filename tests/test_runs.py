@@ -131,3 +131,20 @@ def test_seasonal_rows_carry_bounds_around_the_forecast(run):
     below = rows["yhat_upper"] < 0
     assert (rows.loc[below, "yhat"] == 0).all()
     assert (rows.loc[~below, "yhat"] <= rows.loc[~below, "yhat_upper"] + 1e-9).all()
+
+
+def test_order_vs_recent_usage_equals_pandas(run):
+    got = replenishment.order_vs_recent_usage(run.order, run.forecast.daily, run.recipes, weeks=4).toPandas()
+    daily = run.forecast.daily.toPandas()
+    daily["ds"] = pd.to_datetime(daily["ds"])
+    recent = daily[daily["ds"] > daily["ds"].max() - pd.Timedelta(days=28)]
+    usage = recent.merge(run.recipes.toPandas(), on="sku")
+    mean_weekly = (usage["y"] * usage["grams"]).groupby(usage["ingredient"]).sum() / 4
+    assert len(got) == run.order.count()
+    for row in got.itertuples():
+        want = mean_weekly.get(row.ingredient, 0.0)
+        assert row.mean_weekly_grams == pytest.approx(want, rel=1e-9, abs=1e-9)
+        if want:
+            assert row.order_to_usage == pytest.approx(row.with_buffer_grams / want)
+        else:
+            assert pd.isna(row.order_to_usage)
