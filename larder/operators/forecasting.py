@@ -412,7 +412,8 @@ def rolling_backtest(
     regular or irregular seller several scores. One row per SKU and cutoff:
     days scored (days with a sale), actual and forecast units over those days,
     the mean absolute percentage error per day (null if a prediction is
-    missing) and the error of the week total. Fits run as one grouped call per
+    missing), the error of the week total and its sign as ``week_bias``
+    (above 0: the forecast was too high). Fits run as one grouped call per
     SKU, spread over the cores as in ``fit_series_models``.
     """
     n = partitions or fit_partitions(daily.sparkSession)
@@ -427,15 +428,17 @@ def rolling_backtest(
         F.when(F.count("yhat") == F.count(F.lit(1)), F.avg(err)).alias("mape"),
         F.count("yhat").alias("predicted_days"),
     )
-    week_error = F.abs(F.col("forecast_units") - F.col("actual_units")) / F.col("actual_units")
+    complete = F.col("predicted_days") == F.col("days_scored")
+    week_bias = (F.col("forecast_units") - F.col("actual_units")) / F.col("actual_units")
     return per_cutoff.select(
         "sku",
         "cutoff",
         "days_scored",
         "actual_units",
-        F.when(F.col("predicted_days") == F.col("days_scored"), F.col("forecast_units")).alias("forecast_units"),
+        F.when(complete, F.col("forecast_units")).alias("forecast_units"),
         "mape",
-        F.when(F.col("predicted_days") == F.col("days_scored"), week_error).alias("week_error"),
+        F.when(complete, F.abs(week_bias)).alias("week_error"),
+        F.when(complete, week_bias).alias("week_bias"),
     )
 
 

@@ -170,6 +170,8 @@ def test_rolling_backtest_cutoffs_and_values(spark):
     assert week.forecast_units == pytest.approx(7 * level)
     assert week.mape == pytest.approx(np.mean(np.abs(actual - level) / actual))
     assert week.week_error == pytest.approx(abs(7 * level - actual.sum()) / actual.sum())
+    # The mean of a rising series lags it, so the forecast is too low.
+    assert week.week_bias == pytest.approx((7 * level - actual.sum()) / actual.sum()) and week.week_bias < 0
     broken = got.filter("sku = 'broken'").collect()
     assert len(broken) == 2 and all(r.mape is None and r.forecast_units is None for r in broken)
     # Last day 27: only the cutoff at day 20 leaves 20 training days.
@@ -221,5 +223,5 @@ def test_rolling_backtest_does_not_depend_on_partitioning(spark):
     assert [(r.sku, r.cutoff, r.days_scored) for r in a] == [(r.sku, r.cutoff, r.days_scored) for r in b]
     for x, y in zip(a, b):
         # Sums within a group may be added in another order; values agree to rounding.
-        for field in ("actual_units", "forecast_units", "mape", "week_error"):
+        for field in ("actual_units", "forecast_units", "mape", "week_error", "week_bias"):
             assert x[field] == pytest.approx(y[field], rel=1e-12, abs=1e-12)
