@@ -142,3 +142,36 @@ def test_observed_counts_equal_the_audit(spark, dirty):
     numeric = cleaning.coerce_numeric(dirty, ("quantity",))
     valid = cleaning.filter_valid_quantity(numeric, observation=quantities).count()
     assert quantities.get == {"bad_quantities": dirty.count() - valid}
+
+
+def test_number_parsing_matches_a_plain_python_rule(spark):
+    import random
+    import re
+
+    from larder.functions import parse_number
+
+    plain_decimal = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def expected(text):
+        if text is None:
+            return None
+        stripped = text.strip()
+        return float(stripped) if plain_decimal.fullmatch(stripped) else None
+
+    rng = random.Random(7)
+    pad = [" ", "\t", "\n", "\xa0", " ", "　", ""]
+    junk = "0123456789.+-eE $,xNaIfn\xa0 "
+    cells = [None, "", "NaN", "Infinity", "-inf", "1d", "0x10", "1e5", "+.5", "5.", "٣"]
+    for _ in range(1500):
+        cells.append("".join(rng.choice(junk) for _ in range(rng.randint(0, 8))))
+    for _ in range(1500):
+        number = f"{rng.choice(['', '+', '-'])}{rng.randint(0, 99999)}"
+        if rng.random() < 0.5:
+            number += "." + str(rng.randint(0, 999))
+        if rng.random() < 0.3:
+            number += rng.choice("eE") + rng.choice(["", "+", "-"]) + str(rng.randint(0, 30))
+        cells.append(rng.choice(pad) + number + rng.choice(pad))
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    got = {r.i: r.n for r in df.select("i", parse_number("cell").alias("n")).collect()}
+    mismatches = [(c, got[i], expected(c)) for i, c in enumerate(cells) if got[i] != expected(c)]
+    assert not mismatches, mismatches[:10]
