@@ -175,3 +175,34 @@ def test_number_parsing_matches_a_plain_python_rule(spark):
     got = {r.i: r.n for r in df.select("i", parse_number("cell").alias("n")).collect()}
     mismatches = [(c, got[i], expected(c)) for i, c in enumerate(cells) if got[i] != expected(c)]
     assert not mismatches, mismatches[:10]
+
+
+def test_date_parsing_matches_a_plain_python_rule(spark):
+    import random
+    import re
+
+    from larder.functions import parse_iso_date
+
+    iso = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?")
+
+    def expected(text):
+        if text is None or not iso.fullmatch(text):
+            return None
+        try:
+            return dt.date.fromisoformat(text[:10])
+        except ValueError:
+            return None
+
+    rng = random.Random(11)
+    cells = [None, "", "2024-02-29", "2023-02-29", "2024-02-30", "04-01-2015", "2015/01/04", " 2015-01-04", "2015-1-4"]
+    for _ in range(2000):
+        text = f"{rng.randint(1900, 2100):04d}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d}"
+        if rng.random() < 0.3:
+            text += f" {rng.randint(0, 23):02d}:{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d}"
+        if rng.random() < 0.1:
+            text = rng.choice([" ", "x", "T"]) + text if rng.random() < 0.5 else text + rng.choice([" ", "Z", "T"])
+        cells.append(text)
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    got = {r.i: r.d for r in df.select("i", parse_iso_date("cell").alias("d")).collect()}
+    mismatches = [(c, got[i], expected(c)) for i, c in enumerate(cells) if got[i] != expected(c)]
+    assert not mismatches, mismatches[:10]
