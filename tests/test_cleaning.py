@@ -206,3 +206,21 @@ def test_date_parsing_matches_a_plain_python_rule(spark):
     got = {r.i: r.d for r in df.select("i", parse_iso_date("cell").alias("d")).collect()}
     mismatches = [(c, got[i], expected(c)) for i, c in enumerate(cells) if got[i] != expected(c)]
     assert not mismatches, mismatches[:10]
+
+
+def test_strip_removes_exactly_what_python_strip_removes(spark):
+    import random
+
+    from larder.functions import strip_whitespace
+
+    every_space = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    # Zero-width space, byte-order mark and soft hyphen are not whitespace and must stay.
+    others = ["a", "Z", "\u00e9", "0", "_", "\u200b", "\ufeff", "-", "\u00ad"]
+    rng = random.Random(3)
+    cells = [None, "", *every_space]
+    for _ in range(2000):
+        cells.append("".join(rng.choice(every_space + others) for _ in range(rng.randint(0, 6))))
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    got = {r.i: r.s for r in df.select("i", strip_whitespace("cell").alias("s")).collect()}
+    mismatches = [(c, got[i]) for i, c in enumerate(cells) if got[i] != (None if c is None else c.strip())]
+    assert not mismatches, mismatches[:10]
