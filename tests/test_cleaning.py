@@ -19,7 +19,7 @@ DIRTY = [
     ("2015-01-01", "12:00:00", "a_m", "Alpha", "Classic", "M", "NaN", "13.25", "13.25"),
     ("2015-01-02", "12:00:00", None, "Big & Hot", "Supreme", "L", "1", "20.00", "20.00"),
     ("2015-01-02", "9:05:00", "a_m", "Alpha", None, None, "1", "13.25", "13.25"),
-    ("2015-01-02", "18:00:00", "b_l", "Beta", " Veggie ", "xl", "2", "10.00", "25.00"),
+    ("2015-01-02", "18:00:00", "b_l", "Beta", " Veggie\xa0", "xl", "2", "10.00", "25.00"),
     ("2015-01-03", "18:00:00", "b_l", "Beta", "Veggie", "L", "2", "10.00", None),
     ("2015-01-03", "18:00:00", "b_l", "Beta", "Veggie", "L", "2", "10.00", "20.04"),
     ("2015-01-03", "18:00:00", "b_l", "Beta", "Veggie", " l", " 1 ", None, "9.00"),
@@ -159,8 +159,8 @@ def test_number_parsing_matches_a_plain_python_rule(spark):
         return float(stripped) if plain_decimal.fullmatch(stripped) else None
 
     rng = random.Random(7)
-    pad = [" ", "\t", "\n", "\xa0", " ", "　", ""]
-    junk = "0123456789.+-eE $,xNaIfn\xa0 "
+    pad = [" ", "\t", "\n", "\xa0", "\u2003", "\u3000", ""]
+    junk = "0123456789.+-eE $,xNaIfn\xa0\u2003"
     cells = [None, "", "NaN", "Infinity", "-inf", "1d", "0x10", "1e5", "+.5", "5.", "٣"]
     for _ in range(1500):
         cells.append("".join(rng.choice(junk) for _ in range(rng.randint(0, 8))))
