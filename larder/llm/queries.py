@@ -9,7 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, line_dedup, quality_rules
+from larder.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality_rules,
+    token_counts,
+    training_order,
+    url_filter,
+)
+from larder.llm.token_ids import Encoder
+
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+# Personal data that is replaced before training: e-mail addresses and international phone numbers.
+PERSONAL_DATA = (
+    (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "<email>"),
+    (r"\+[0-9][0-9 ().-]{6,}[0-9]", "<phone>"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +64,32 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, with the one document of each group that is kept."""
+    return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents cut and packed into sequences of at most 1024 tokens: one row per piece."""
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"), Encoder(), capacity=1024, keep_ids=False)
+    return packing.with_offsets(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def training_order_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in training order, in shards of 1024 sequences."""
+    return training_order.training_shards(table(spark, data_dir, "documents"), Encoder())
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return url_filter.filter_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document before and after its e-mail addresses and phone numbers are replaced."""
+    docs = token_counts.with_replacements(table(spark, data_dir, "documents"), PERSONAL_DATA)
+    return token_counts.count_tokens_after_edits(docs, Encoder())

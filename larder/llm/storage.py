@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from larder.session import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read it back.
 
     Cuts the lineage, so later steps neither repeat the work nor depend on the
@@ -15,5 +15,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     its checkpoint folder.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,14 +16,18 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case; other letters stay."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def line_key(line: Column) -> Column:
     """A line without surrounding spaces and with A-Z in lower case; other letters stay."""
     stripped = F.btrim(line, F.lit(SPACES))
     # lower() is much faster than translate() and gives the same where only A-Z can change.
     only_ascii = F.octet_length(stripped) == F.char_length(stripped)
     other_capitals = F.rlike(stripped, F.lit("[\\p{Lu}\\p{Lt}\\p{So}\\p{Nl}&&[^\\x00-\\x7F]]"))
-    folded = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(only_ascii | ~other_capitals, F.lower(stripped)).otherwise(folded)
+    return F.when(only_ascii | ~other_capitals, F.lower(stripped)).otherwise(ascii_lower(stripped))
 
 
 def line_hash(line: Column) -> Column:
