@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,11 @@ from larder.llm.text import bound, line_hash, lines_of
 
 
 def drop_frequent_lines(
-    docs: DataFrame, min_documents: int = 10, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_documents: int = 10,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Drop every line found in at least ``min_documents`` documents, from all documents.
 
@@ -19,14 +25,17 @@ def drop_frequent_lines(
     the positions of frequent lines go back to their documents, which are put
     together again from the positions that stay.
 
-    Returns ``id_column``, ``text`` (what stays), ``n_lines`` and ``n_dropped``,
-    one row per input row. Other columns of the input are ignored, whatever
-    their names. Each input row counts as one document, repeated rows and null
+    Returns ``id_column``, ``text`` (what stays), ``n_lines``, ``n_dropped`` and
+    the columns named in ``carry`` as one struct ``carried``; one row per input
+    row. Other columns of the input are ignored, whatever their names. Each input row counts as one document, repeated rows and null
     ids included. Lines of spaces only always stay. Null or empty text is one
     empty line and stays as it is; a document that loses all lines gets ''.
     """
     source = docs.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash")
+        F.col(id_column).alias("id"),
+        F.col(text_column).alias("text"),
+        F.xxhash64(text_column).alias("text_hash"),
+        *[F.struct(*carry).alias("carried")] * bool(carry),
     )
     # The hashes are a small part of the text and are read twice, so they are stored once.
     hashed = stored(
@@ -62,4 +71,5 @@ def drop_frequent_lines(
         .alias("text"),
         n_lines.cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *["carried"] * bool(carry),
     )

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
+    co_training,
     decontamination,
+    language_model,
     line_dedup,
     near_duplicates,
     packing,
@@ -93,3 +95,16 @@ def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFram
     """Tokens of every document before and after its e-mail addresses and phone numbers are replaced."""
     docs = token_counts.with_replacements(table(spark, data_dir, "documents"), PERSONAL_DATA)
     return token_counts.count_tokens_after_edits(docs, Encoder())
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is of good quality and not toxic, and whether it is kept."""
+    good = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good")
+    labels = table(spark, data_dir, "labels").select("doc_id", good)
+    return co_training.score_quality(table(spark, data_dir, "documents"), labels)
+
+
+def document_pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model trained on all documents predicts each document's words from their neighbours."""
+    docs = table(spark, data_dir, "documents")
+    return language_model.pseudo_likelihood(docs, language_model.train(docs))
