@@ -77,7 +77,7 @@ def _longest(positions: np.ndarray, suffix: np.ndarray, items: _Items) -> np.nda
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(item) != 0) | (np.diff(positions) != 1) | (np.diff(start) != 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(order)) - 1
+    last = np.append(first, len(order))[1:] - 1
     ends = positions[last] + length[last]
     return np.stack([item[first], start[first], positions[first], ends - positions[first]], axis=1)
 
