@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.storage import stored
+from larder.llm.storage import small_side, stored
 from larder.llm.token_ids import Encoder
 from larder.llm.word_hashes import slices
 
@@ -130,7 +130,7 @@ def pack_documents(
     )
     number = F.col("rank") + F.col("offset")
     finished = F.col("class_pieces") - F.col("class_pieces") % F.col("per_sequence")
-    placed = pieces.join(offsets, ["per_sequence", "task"]).withColumns(
+    placed = pieces.join(small_side(offsets, "piece_offsets"), ["per_sequence", "task"]).withColumns(
         {
             "sequence_id": F.floor(number / F.col("per_sequence")) * (capacity + 1) + F.col("per_sequence"),
             "in_full_sequence": number < finished,
@@ -146,8 +146,9 @@ def pack_documents(
         .withColumnRenamed("sequence_id", "rest_sequence")
     )
     result = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id"] + ["ids"] * keep_ids
+    # Small whatever the input, so the token ids stay where they are.
     return (
-        placed.join(rest, ["task", "per_sequence", "rank"], "left")
+        placed.join(F.broadcast(rest), ["task", "per_sequence", "rank"], "left")
         .withColumn("sequence_id", F.coalesce("rest_sequence", "sequence_id"))
         .select(F.col("id").alias(id_column), *result)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.session import run_dir
 
@@ -17,3 +18,9 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, name: str, most_rows: int = 100_000) -> DataFrame:
+    """``df``, stored, for a join with a large table: broadcast up to ``most_rows`` narrow rows, else shuffled."""
+    table = stored(df, name)
+    return F.broadcast(table) if table.count() <= most_rows else table

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.storage import stored
+from larder.llm.storage import small_side, stored
 from larder.llm.token_ids import Encoder
 from larder.llm.word_hashes import mixed, slices
 
@@ -146,7 +146,7 @@ def training_shards(
         ]
     )
     return (
-        sequences.join(F.broadcast(first) if counts.count() <= 100_000 else first, "task")
+        sequences.join(small_side(first, "sequence_offsets"), "task")
         .select((F.col("first") + F.col("rank")).alias("number"), "ids", "parts")
         .mapInArrow(lambda batches: _slots(batches, size, key), f"slot long, ids binary, parts {PARTS}")
         .repartitionByRange(F.floor(F.col("slot") / sequences_per_shard))
