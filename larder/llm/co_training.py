@@ -132,7 +132,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
             columns = [*_content(batch.column("text")), *_metadata(batch)]
-            kinds = (pa.int64(), pa.float64()) * 2
+            kinds = (pa.int32(), pa.float32(), pa.int64(), pa.float64())
             arrays = [pa.array(column, pa.list_(kind)) for column, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), *arrays], ["label", "words", "text", "labels", "numbers"])
 
@@ -207,7 +207,7 @@ def score_quality(
     # At most twice the sample, so small enough to broadcast.
     chosen = F.broadcast(taught.unionByName(others.withColumn("label", F.lit(None).cast("double"))))
     described = rows.join(chosen, "id").mapInArrow(
-        _described, "label double, words array<long>, text array<double>, labels array<long>, numbers array<double>"
+        _described, "label double, words array<int>, text array<float>, labels array<long>, numbers array<double>"
     )
     found = described.toPandas()
     targets = found["label"].to_numpy(float)

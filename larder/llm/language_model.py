@@ -138,7 +138,7 @@ def _score(batches: Iterator[pa.RecordBatch], shape: Shape, values: np.ndarray)
                 chances[start : start + shape.block] = logs[np.arange(len(part)), part]
             text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             totals = np.bincount(text, weights=chances, minlength=batch.num_rows)
-            columns = [batch.column("id"), pa.array(np.diff(bounds), pa.int64()), pa.array(totals)]
+            columns = [batch.column("id"), pa.array(np.diff(bounds), pa.int64()), pa.array(totals.astype(float))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "log_likelihood"])
 
 
