@@ -20,14 +20,13 @@ from larder.functions.text import (
     parse_number,
     strip_whitespace,
 )
-from larder.functions.numeric import exact_sum, floor_at_zero, round_half_even
+from larder.functions.numeric import exact_sum, round_half_even
 
 __all__ = [
     "NUMBER_PATTERN",
     "WHITESPACE_CHARS",
     "WHITESPACE_CLASS",
     "exact_sum",
-    "floor_at_zero",
     "hour_of_time",
     "name_to_key",
     "parse_iso_date",

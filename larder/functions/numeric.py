@@ -20,18 +20,15 @@ def round_half_even(col: Column | str, places: int = 0) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def floor_at_zero(col: Column | str) -> Column:
-    """max(x, 0) that keeps null as null (``greatest`` would skip the null)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), F.greatest(c, F.lit(0.0)))
-
-
 def exact_sum(col: Column | str) -> Column:
-    """Sum in DECIMAL(38, 6), returned as a double.
+    """Sum that does not depend on the order in which tasks add their partial sums.
 
-    Decimal addition is exact, so the total does not depend on the order in
-    which tasks add their partial sums; later half-even rounding of the total
-    then gives the same answer on every run.
+    Terms below a billion are added as DECIMAL(38, 18), which is exact, so
+    later half-even rounding gives the same answer on every run. Larger terms,
+    which no till or recipe holds, are added as doubles instead of overflowing.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("decimal(38,6)")).cast("double")
+    usual = F.abs(c) < F.lit(1e9)
+    exact = F.sum(F.when(usual, c).cast("decimal(38,18)")).cast("double")
+    large = F.sum(F.when(~usual, c).cast("double"))
+    return F.coalesce(exact + large, exact, large)

@@ -22,10 +22,10 @@ WHITESPACE_CLASS = (
 
 # An optionally signed decimal with optional fraction and exponent:
 # '1', '1.0', '-1', '0.5', '.5', '1e2'. NaN, infinities and currency text fail.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ISO day, optionally followed by one space and a time of day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def strip_whitespace(col: Column | str) -> Column:
@@ -41,10 +41,12 @@ def parse_number(col: Column | str) -> Column:
 
     Surrounding whitespace is ignored. The regex screen keeps out what a bare
     cast would accept but a number column must not hold: 'NaN', 'Infinity',
-    '1d', currency signs and words. Null in, null out.
+    '1d', currency signs and words. Numbers too large for a double are null too.
+    Null in, null out.
     """
     text = strip_whitespace(col)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_iso_date(col: Column | str) -> Column:

@@ -264,7 +264,7 @@ def daily_order_summary(sales: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").alias("units"),
-            F.sum(F.col("total_price").cast("decimal(38,6)")).alias("revenue"),
+            exact_sum("total_price").alias("revenue"),
         )
     )
     daily = per_order.groupBy("order_date").agg(

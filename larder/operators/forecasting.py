@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.config import RunConfig
-from larder.functions import floor_at_zero, round_half_even
+from larder.functions import round_half_even
 from larder.operators.model import SeasonalModel, fit_seasonal
 
 SEASONAL = "seasonal"
@@ -83,9 +83,12 @@ def forecast_window(daily: DataFrame, horizon: int = 7) -> DataFrame:
     )
 
 
-def last_sale_date(daily: DataFrame) -> dt.date | None:
-    """L as a Python date: a one-row aggregate, used as a constant in later plans."""
-    return daily.agg(F.max("ds")).first()[0]
+def last_sale_date(daily: DataFrame) -> dt.date:
+    """L as a Python date: a one-row aggregate, used as a constant in later plans.
+
+    An empty series has no SKU to forecast, so any date will do for it.
+    """
+    return daily.agg(F.max("ds")).first()[0] or EPOCH
 
 
 def route_series(daily: DataFrame, min_history: int = 20) -> DataFrame:
@@ -111,15 +114,14 @@ def sku_lifecycle(daily: DataFrame, horizon: int = 7, min_history: int = 20) ->
     stopped selling d days before the global last date gets max(0, H - d), a
     fallback SKU always gets H. SKUs below H add less than a week to the
     purchase order; at 0 they add nothing, which points at retired items.
-    The global last date comes from a window over the per-SKU rows, whose
-    count follows the menu, not the sales volume.
+    The global last date comes from a one-row aggregate.
     """
     per_sku = daily.groupBy("sku").agg(
         F.min("ds").alias("first_sale"),
         F.max("ds").alias("last_sale"),
         F.count(F.lit(1)).alias("days_sold"),
     )
-    since = F.datediff(F.max("last_sale").over(Window.partitionBy()), F.col("last_sale"))
+    since = F.datediff(F.lit(last_sale_date(daily)), F.col("last_sale"))
     seasonal = F.col("days_sold") >= min_history
     return per_sku.select(
         "sku",
@@ -507,10 +509,3 @@ def model_evaluation(routes: DataFrame, scores: DataFrame, model_output: DataFra
 def overall_mape(evaluation: DataFrame) -> DataFrame:
     """Unweighted mean of the per-SKU errors that exist, and how many there are."""
     return evaluation.agg(F.avg("mape").alias("overall_mape"), F.count("mape").alias("scored_skus"))
-
-
-def clip_forecast(forecast: DataFrame, last_date: dt.date) -> DataFrame:
-    """Keep days after L; floor forecast and lower bound at 0 (the upper bound is not floored)."""
-    return forecast.filter(F.col("ds") > F.lit(last_date)).withColumns(
-        {"yhat": floor_at_zero("yhat"), "yhat_lower": floor_at_zero("yhat_lower")}
-    )

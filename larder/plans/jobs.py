@@ -2,9 +2,10 @@
 
 Every function takes ``(spark, data_dir)`` where ``data_dir`` holds
 ``order_lines``, ``recipe_lines`` and ``workbook_files`` as parquet. Jobs that
-store tables write them to a fresh folder under the session's shared
-checkpoint folder (``spark.checkpoint.dir``) and return what they stored,
-read back.
+store tables take an optional ``output_dir``: run again with the same one, they
+replace their reports and go on with their streams and loads. Without it they
+write to a fresh folder under the session's shared checkpoint folder
+(``spark.checkpoint.dir``). They return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from larder.plans import intake, runs
 from larder.session import cut_lineage, run_dir
 from larder.sources import workbooks
 from larder.sources.sinks import write_csv, write_table
-from larder.sources.tables import read_order_lines, read_recipe_lines, read_workbook_files
+from larder.sources.tables import read_order_lines, read_recipe_lines, read_workbook_files, table_path
 from larder.streaming import feeds
 from larder.streaming.store import KeyedTable
 
 CONFIG = RunConfig()
-# Fixed report time, so the run summary of a job is reproducible.
+# Fixed report time, so that ``run_summary`` is reproducible.
 REPORT_TIME = dt.datetime(2025, 1, 1, 6, 0)
 
 
@@ -54,9 +55,8 @@ def _forecast_run(spark: SparkSession, data_dir: str, config: RunConfig = CONFIG
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.input_profile(
-        {"order_lines": read_order_lines(spark, data_dir), "recipe_lines": read_recipe_lines(spark, data_dir)}
-    )
+    names = ("order_lines", "recipe_lines")
+    return cleaning.input_profile({name: spark.read.parquet(table_path(data_dir, name)) for name in names})
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +102,13 @@ def repair_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the order lines and store them as the clean sales table (overwritten).
 
     The order-line audit counts are gathered in the same scan and written
     beside the table as ``cleaning_audit`` (CSV).
     """
-    out = run_dir(spark, "clean_sales")
+    out = output_dir or run_dir(spark, "clean_sales")
     path = os.path.join(out, "clean_sales")
     audit = Observation("clean_sales_audit")
     write_table(cleaning.clean_sales_observed(read_order_lines(spark, data_dir), audit, CONFIG.price_tolerance), path)
@@ -116,9 +116,9 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def validate_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_raw_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines cleaning drops, stored as their own table."""
-    path = os.path.join(run_dir(spark, "validate_raw_sales"), "quarantine")
+    path = os.path.join(output_dir or run_dir(spark, "validate_raw_sales"), "quarantine")
     write_table(cleaning.validate_raw_sales(read_order_lines(spark, data_dir)), path)
     return spark.read.parquet(path)
 
@@ -344,37 +344,38 @@ def ingredient_usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.ingredient_usage_history(_daily(spark, data_dir), _recipes(spark, data_dir))
 
 
-def replenishment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
+) -> DataFrame:
     """The full run from raw tables; reports are written under the shared folder."""
     result = runs.replenishment_run(
         read_order_lines(spark, data_dir),
         read_recipe_lines(spark, data_dir),
-        CONFIG,
-        output_dir=run_dir(spark, "replenishment_run"),
-        generated_at=REPORT_TIME,
+        config,
+        output_dir=output_dir or run_dir(spark, "replenishment_run"),
     )
     return result.order
 
 
-def order_vs_recent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_vs_recent_usage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
+) -> DataFrame:
     """The replenishment run's order beside the last four weeks' mean weekly usage per ingredient."""
     result = runs.replenishment_run(
         read_order_lines(spark, data_dir),
         read_recipe_lines(spark, data_dir),
-        CONFIG,
-        output_dir=run_dir(spark, "order_vs_recent_usage"),
-        generated_at=REPORT_TIME,
+        config,
+        output_dir=output_dir or run_dir(spark, "order_vs_recent_usage"),
     )
     return replenishment.order_vs_recent_usage(result.order, result.forecast.daily, result.recipes)
 
 
-def replenishment_run_global_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_run_global_anchor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     result = runs.replenishment_run(
         read_order_lines(spark, data_dir),
         read_recipe_lines(spark, data_dir),
         RunConfig(anchor="global"),
-        output_dir=run_dir(spark, "replenishment_run_global_anchor"),
-        generated_at=REPORT_TIME,
+        output_dir=output_dir or run_dir(spark, "replenishment_run_global_anchor"),
     )
     return result.order
 
@@ -415,21 +416,22 @@ def scan_recipe_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sales_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spreadsheet exports to the clean lines table, appended per new file."""
-    return intake.ingest_sales_workbooks(read_workbook_files(spark, data_dir), run_dir(spark, "ingest_sales_workbooks"))
+    return intake.ingest_sales_workbooks(read_workbook_files(spark, data_dir), output_dir or run_dir(spark, "ingest_sales_workbooks"))
 
 
-def ingest_recipe_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake.ingest_recipe_workbook(read_workbook_files(spark, data_dir), run_dir(spark, "ingest_recipe_workbook"))
+def ingest_recipe_workbook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return intake.ingest_recipe_workbook(read_workbook_files(spark, data_dir), output_dir or run_dir(spark, "ingest_recipe_workbook"))
 
 
-def replenishment_run_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_run_from_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
+) -> DataFrame:
     return intake.replenishment_run_from_workbooks(
         read_workbook_files(spark, data_dir),
-        run_dir(spark, "replenishment_run_from_workbooks"),
-        CONFIG,
-        generated_at=REPORT_TIME,
+        output_dir or run_dir(spark, "replenishment_run_from_workbooks"),
+        config,
     )
 
 
@@ -440,18 +442,18 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.order_line_stream(spark, data_dir, file_pattern="order_lines*.parquet")
 
 
-def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = feeds.run_daily_demand_stream(_feed(spark, data_dir), run_dir(spark, "streaming_daily_demand"))
+def streaming_daily_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    table = feeds.run_daily_demand_stream(_feed(spark, data_dir), output_dir or run_dir(spark, "streaming_daily_demand"))
     return table.current()
 
 
-def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = feeds.run_daily_revenue_stream(_feed(spark, data_dir), run_dir(spark, "streaming_daily_revenue"))
+def streaming_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    table = feeds.run_daily_revenue_stream(_feed(spark, data_dir), output_dir or run_dir(spark, "streaming_daily_revenue"))
     return table.current().select("order_date", F.col("revenue").cast("double").alias("revenue"))
 
 
-def streaming_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean_dir, _ = feeds.run_clean_sales_stream(_feed(spark, data_dir), run_dir(spark, "streaming_clean_sales"))
+def streaming_clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    clean_dir, _ = feeds.run_clean_sales_stream(_feed(spark, data_dir), output_dir or run_dir(spark, "streaming_clean_sales"))
     return spark.read.parquet(clean_dir).drop("batch")
 
 
@@ -459,11 +461,10 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.late_lines(_sales(spark, data_dir))
 
 
-def daily_demand_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     table = KeyedTable(
-        spark, os.path.join(run_dir(spark, "daily_demand_upsert"), "daily_demand"), feeds.DEMAND_SCHEMA, ["sku", "ds"], "y"
+        spark, os.path.join(output_dir or run_dir(spark, "daily_demand_upsert"), "daily_demand"), feeds.DEMAND_SCHEMA, ["sku", "ds"], "y"
     )
     sales = _sales(spark, data_dir)
     feeds.upsert_daily_demand(table, sales)
-    feeds.upsert_daily_demand(table, sales)
     return table.current()

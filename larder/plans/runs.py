@@ -32,7 +32,7 @@ class ForecastResult:
 
     daily: DataFrame
     routes: DataFrame
-    last_date: dt.date | None
+    last_date: dt.date
     window: DataFrame
     model_output: DataFrame
     forecast: DataFrame
@@ -130,7 +130,7 @@ def report_tables(
     summary: DataFrame, order: DataFrame, weekly: DataFrame, evaluation: DataFrame, buffer: float = 0.10
 ) -> dict[str, DataFrame]:
     """The four report sheets with display headings, ready for a spreadsheet or CSV."""
-    pct = int(buffer * 100)
+    pct = round(buffer * 100)
     return {
         "summary": summary.select(F.col("field").alias("Field"), F.col("value").alias("Value")),
         "purchase_order": order.select(
@@ -149,6 +149,11 @@ def report_tables(
     }
 
 
+def _written(table: DataFrame, path: str) -> DataFrame:
+    write_table(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @dataclass
 class ReplenishmentResult:
     """The purchase order and everything written alongside it."""
@@ -194,12 +199,18 @@ def replenish_daily(
     """``replenish`` from the daily demand series instead of clean lines."""
     fc = run_forecast(daily, config, fitter, daily_stored=daily_stored)
     order = replenishment.purchase_order(fc.weekly, recipes, config.safety_buffer)
+    if output_dir:
+        # Both are used several times below, so they are computed once and read back.
+        order = _written(order, os.path.join(output_dir, "purchase_order_table"))
+        fc.evaluation = _written(fc.evaluation, os.path.join(output_dir, "model_evaluation_table"))
     summary = run_summary(fc.evaluation, order, fc.window, generated_at or dt.datetime.now(), config)
     if output_dir:
         write_csv(fc.evaluation, os.path.join(output_dir, "model_evaluation"))
         write_csv(fc.weekly, os.path.join(output_dir, "weekly_forecast"))
         write_csv(order, os.path.join(output_dir, "purchase_order"))
         write_csv(summary, os.path.join(output_dir, "run_summary"))
+        for name, sheet in report_tables(summary, order, fc.weekly, fc.evaluation, config.safety_buffer).items():
+            write_csv(sheet, os.path.join(output_dir, "sheets", name))
         write_table(fc.forecast, os.path.join(output_dir, "daily_forecast"))
         if audit is not None:
             write_csv(audit, os.path.join(output_dir, "cleaning_audit"))

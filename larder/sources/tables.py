@@ -30,10 +30,6 @@ RAW_ORDER_LINES_SCHEMA = T.StructType(
     + [T.StructField("loaded_at", T.TimestampType())]
 )
 
-RAW_RECIPE_LINES_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("sku", "ingredient", "grams")]
-)
-
 WORKBOOK_FILES_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -73,8 +69,9 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_recipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw bill-of-materials lines, all text."""
-    return spark.read.schema(RAW_RECIPE_LINES_SCHEMA).parquet(table_path(data_dir, "recipe_lines"))
+    """Raw bill-of-materials lines, all text, under the file's own headers (which may be padded)."""
+    raw = spark.read.parquet(table_path(data_dir, "recipe_lines"))
+    return raw.select([raw[f"`{name}`"].cast("string").alias(name) for name in raw.columns])
 
 
 def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.tables import RAW_ORDER_LINES_SCHEMA, RAW_RECIPE_LINES_SCHEMA
+from larder.sources.tables import RAW_ORDER_LINES_SCHEMA
 
 LOADED = dt.datetime(2015, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -20,4 +20,4 @@ def raw_sales(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def raw_recipes(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, RAW_RECIPE_LINES_SCHEMA)
+    return spark.createDataFrame(rows, "sku string, ingredient string, grams string")
