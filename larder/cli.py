@@ -39,10 +39,13 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("--horizon", type=int, help="days to forecast")
     parser.add_argument("--safety-buffer", type=float, help="share added to each ingredient, such as 0.1")
     parser.add_argument("--min-history", type=int, help="days with a sale before a SKU gets the seasonal model")
+    parser.add_argument("--date-formats", nargs="+", help="written forms of order dates, such as YYYY-MM-DD DD-MM-YYYY")
     args = parser.parse_args(argv)
     options = {"output_dir": args.keep_dir} if args.keep_dir else {}
     settings = {name: getattr(args, name) for name in ("horizon", "safety_buffer", "min_history")}
     settings = {name: value for name, value in settings.items() if value is not None}
+    if args.date_formats:
+        settings["date_formats"] = tuple(args.date_formats)
     if settings:
         options["config"] = RunConfig(**settings)
     unknown = set(options) - set(inspect.signature(getattr(jobs, args.job)).parameters)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from larder.functions import ISO_DATE
+
 
 @dataclass(frozen=True)
 class RunConfig:
@@ -20,6 +22,7 @@ class RunConfig:
     price_tolerance: largest accepted gap between a line total and quantity x price.
     anchor: 'series' forecasts each SKU from its own last sale and keeps only
         days after the global last date; 'global' forecasts the common week.
+    date_formats: written forms of order dates that are read, in order of preference.
     """
 
     horizon: int = 7
@@ -32,6 +35,7 @@ class RunConfig:
     fallback_band: tuple[float, float] = (0.7, 1.3)
     price_tolerance: float = 0.05
     anchor: str = "series"
+    date_formats: tuple[str, ...] = (ISO_DATE,)
     interval_samples: int = 500
     top_products: int = 20
     top_skus: int = 6

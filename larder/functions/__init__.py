@@ -12,27 +12,35 @@ from larder.functions.calendar import (
     weekday_monday0,
 )
 from larder.functions.text import (
+    ISO_DATE,
     NUMBER_PATTERN,
     WHITESPACE_CHARS,
     WHITESPACE_CLASS,
+    first_date,
     name_to_key,
+    parse_date,
     parse_iso_date,
     parse_number,
     strip_whitespace,
+    title_label,
 )
 from larder.functions.numeric import exact_sum, round_half_even
 
 __all__ = [
+    "ISO_DATE",
     "NUMBER_PATTERN",
     "WHITESPACE_CHARS",
     "WHITESPACE_CLASS",
     "exact_sum",
+    "first_date",
     "hour_of_time",
     "name_to_key",
+    "parse_date",
     "parse_iso_date",
     "parse_number",
     "round_half_even",
     "strip_whitespace",
+    "title_label",
     "unix_day_start",
     "utc_date",
     "week_ending_sunday",

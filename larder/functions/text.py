@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +63,46 @@ def parse_iso_date(col: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
+ISO_DATE = "YYYY-MM-DD"
+_DATE_PARTS = {
+    "YYYY": "(?<year>[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "DD": "(?<day>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "D": "(?<day>[0-9]{1,2})",
+}
+
+
+def parse_date(col: Column | str, date_format: str) -> Column:
+    """Read text in one written form as its day, or null when the whole text does not fit.
+
+    ``date_format`` is made of YYYY, MM, DD (all digits given), M, D (one or two
+    digits) and separators, such as 'DD-MM-YYYY' or 'M/D/YYYY'. 'YYYY-MM-DD'
+    also accepts a time of day, as ``parse_iso_date`` does.
+    """
+    if date_format == ISO_DATE:
+        return parse_iso_date(col)
+    c = F.col(col) if isinstance(col, str) else col
+    pattern = re.sub("YYYY|MM|DD|M|D", lambda part: _DATE_PARTS[part[0]], re.escape(date_format))
+    whole = f"^{pattern}\\z"
+    iso = F.regexp_replace(c, whole, "${year}-${month}-${day}")
+    return F.when(c.rlike(whole), iso.try_cast("date"))
+
+
+def first_date(col: Column | str, date_formats: Sequence[str]) -> tuple[Column, Column]:
+    """The day given by the first format that fits, and that format's number from 1; both null if none fits."""
+    days = [parse_date(col, date_format) for date_format in date_formats]
+    numbers = [F.when(day.isNotNull(), F.lit(i)) for i, day in enumerate(days, start=1)]
+    return F.coalesce(*days), F.coalesce(*numbers)
+
+
+def title_label(col: Column | str) -> Column:
+    """A key as a display label: '_' as space, each run of letters with a capital first letter."""
+    spaced = F.translate(F.col(col) if isinstance(col, str) else col, "_", " ")
+    runs = F.regexp_extract_all(spaced, F.lit("\\p{L}+|\\P{L}+"), F.lit(0))
+    return F.array_join(F.transform(runs, F.initcap), "")
+
+
 def name_to_key(col: Column | str) -> Column:
     """Lower-case a display name and replace every character outside a-z0-9 by '_'.
 

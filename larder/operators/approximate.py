@@ -7,7 +7,7 @@ per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.analytics import SIZE_CODES
@@ -35,19 +35,16 @@ def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
     The per-product sums are exact partial aggregates (one row per product per
     task before the shuffle), which meets any error bound an approximate
-    heavy-hitter sketch would promise; the total comes from the same
-    aggregate, one row per product.
+    heavy-hitter sketch would promise; the total is a one-row aggregate over
+    the same shuffled sums.
     """
     units = (
         sales.filter(F.col("product_name").isNotNull())
         .groupBy("product_name")
         .agg(F.sum("quantity").alias("units_estimate"))
     )
-    total = F.sum("units_estimate").over(Window.partitionBy())
-    with_total = units.withColumn("total_units", total)
-    return with_total.filter(F.col("units_estimate") >= F.lit(share) * F.col("total_units")).select(
-        "product_name", "units_estimate"
-    )
+    total = units.agg(F.sum("units_estimate")).scalar()
+    return units.filter(F.col("units_estimate") >= F.lit(share) * total)
 
 
 def approx_distinct_skus_per_day(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:

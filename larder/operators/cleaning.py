@@ -6,7 +6,8 @@ filter, so a whole cleaning pass is one scan stage with no shuffle.
 
 Rules, in order, for order lines:
 
-1. the order date must be ISO text naming a real day; other rows are dropped;
+1. the order date must be text in an accepted format (ISO only, unless the
+   caller lists others) naming a real day; other rows are dropped;
 2. quantity and both prices are read as numbers, unreadable cells become null;
 3. rows whose quantity is null, zero or negative are dropped;
 4. a missing SKU is derived from the product name (a new key, never a lookup);
@@ -20,10 +21,14 @@ Repeated lines are kept: re-sent lines are reported by ``repeated_line_audit``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.functions import (
+    ISO_DATE,
+    first_date,
     name_to_key,
     parse_iso_date,
     parse_number,
@@ -135,10 +140,12 @@ def repair_total_price(sales: DataFrame, tolerance: float = 0.05, flag: str | No
 # ---------------------------------------------------------------------------
 
 
-def annotate_sales(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def annotate_sales(
+    raw: DataFrame, tolerance: float = 0.05, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
     """Every raw row with its cleaned values and the outcome of each rule.
 
-    Adds ``date_ok``, ``quantity_ok``, ``kept``, ``sku_missing`` and
+    Adds ``date_format`` (the number of the format that fitted), ``date_ok``, ``quantity_ok``, ``kept``, ``sku_missing`` and
     ``repaired``, plus ``raw_order_date`` and ``raw_quantity``. The clean table,
     the audit and the quarantine all derive from this one projection, so they
     always agree.
@@ -146,13 +153,14 @@ def annotate_sales(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
     q = parse_number("quantity")
     p = parse_number("unit_price")
     t = parse_number("total_price")
-    d = parse_iso_date("order_date")
+    d, date_format = first_date("order_date", date_formats)
     repair = F.coalesce(total_needs_repair(q, p, t, tolerance), F.lit(False))
     return raw.select(
         *[c for c in raw.columns if c not in {"order_date", "quantity", "unit_price", "total_price", "sku", "category", "size"}],
         F.col("order_date").alias("raw_order_date"),
         F.col("quantity").alias("raw_quantity"),
         d.alias("order_date"),
+        date_format.alias("date_format"),
         imputed_sku(F.col("sku"), F.col("product_name")).alias("sku"),
         normalized_category(F.col("category")).alias("category"),
         normalized_size(F.col("size")).alias("size"),
@@ -166,20 +174,29 @@ def annotate_sales(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
     ).withColumn("kept", F.col("date_ok") & F.col("quantity_ok"))
 
 
-def clean_sales(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def clean_sales(
+    raw: DataFrame, tolerance: float = 0.05, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
     """Raw order lines to typed clean lines; one row per surviving raw row, repeats kept."""
-    annotated = annotate_sales(raw, tolerance)
-    columns = [c for c in CLEAN_SALES_COLUMNS if c in annotated.columns]
-    return annotated.filter("kept").select(*columns)
+    return kept_lines(annotate_sales(raw, tolerance, date_formats))
+
+
+def kept_lines(annotated: DataFrame) -> DataFrame:
+    """The clean lines among ``annotate_sales`` rows."""
+    return annotated.filter("kept").select(*[c for c in CLEAN_SALES_COLUMNS if c in annotated.columns])
 
 
 def validate_raw_sales(raw: DataFrame) -> DataFrame:
-    """The raw lines cleaning drops, each with the first rule it fails.
+    """The raw lines cleaning drops, each with the first rule it fails."""
+    return rejected_lines(annotate_sales(raw))
+
+
+def rejected_lines(annotated: DataFrame) -> DataFrame:
+    """The dropped lines among ``annotate_sales`` rows, each with the first rule it fails.
 
     ``reason`` is 'bad_date' when the date fails (whatever the quantity), else
     'bad_quantity'. With ``clean_sales`` every raw row is accounted for once.
     """
-    annotated = annotate_sales(raw)
     return annotated.filter(~F.col("kept")).select(
         "line_id",
         F.col("raw_order_date").alias("order_date"),
@@ -252,7 +269,9 @@ AUDIT_METRICS = [
 ]
 
 
-def sales_line_summary(raw_sales: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def sales_line_summary(
+    raw_sales: DataFrame, tolerance: float = 0.05, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
     """Raw order lines pre-aggregated to one row per kept (SKU, day) and per drop outcome.
 
     Columns: ``sku`` and ``order_date`` (null on dropped rows), ``date_ok``,
@@ -262,7 +281,7 @@ def sales_line_summary(raw_sales: DataFrame, tolerance: float = 0.05) -> DataFra
     follows SKUs x days, not the line volume, and the partial aggregate
     collapses a hot SKU to one row per task before the shuffle.
     """
-    a = annotate_sales(raw_sales, tolerance)
+    a = annotate_sales(raw_sales, tolerance, date_formats)
     kept = F.col("kept")
     return a.groupBy(
         F.when(kept, F.col("sku")).alias("sku"),
@@ -329,6 +348,12 @@ def sales_cleaning_audit(raw_sales: DataFrame, tolerance: float = 0.05, summary:
     return _metrics_as_rows(counts)
 
 
+def audit_totals(counts: DataFrame) -> DataFrame:
+    """``sales_audit_metrics`` of several inputs, one row each, added up as (metric, value) rows."""
+    names = [name for name in AUDIT_METRICS if name in counts.columns]
+    return _metrics_as_rows(counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]))
+
+
 def sales_audit_metrics() -> list[Column]:
     """The order-line audit counts as aggregate expressions over ``annotate_sales`` rows."""
     return [
@@ -340,15 +365,15 @@ def sales_audit_metrics() -> list[Column]:
     ]
 
 
-def clean_sales_observed(raw: DataFrame, observation: Observation, tolerance: float = 0.05) -> DataFrame:
-    """``clean_sales`` that also reports the order-line audit counts through ``observation``.
+def observed_sales(
+    raw: DataFrame, observation: Observation, tolerance: float = 0.05, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
+    """``annotate_sales`` that also reports the order-line audit counts through ``observation``.
 
-    The counts are gathered over every raw row in the same scan that produces
-    the clean lines, and are final once an action over the result has run.
+    The counts are gathered over every raw row in the same scan, and are final
+    once an action over the result has run.
     """
-    annotated = annotate_sales(raw, tolerance).observe(observation, *sales_audit_metrics())
-    columns = [c for c in CLEAN_SALES_COLUMNS if c in annotated.columns]
-    return annotated.filter("kept").select(*columns)
+    return annotate_sales(raw, tolerance, date_formats).observe(observation, *sales_audit_metrics())
 
 
 def observed_counts(spark, observation: Observation) -> DataFrame:

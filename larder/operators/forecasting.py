@@ -244,8 +244,10 @@ def _status_row(sku: str, kind: str, status: str) -> pd.DataFrame:
     )
 
 
-def make_series_fitter(last_date: dt.date, config: RunConfig, fitter: Fitter | None = None):
-    """The grouped function: backtest fit and full fit of one SKU's series.
+def make_series_fitter(
+    last_date: dt.date, config: RunConfig, fitter: Fitter | None = None, backtest: bool = True
+):
+    """The grouped function: backtest fit (unless switched off) and full fit of one SKU's series.
 
     Emits 'forecast' rows, 'backtest' prediction rows, and one 'fit' and one
     'holdout' status row, so every SKU reaches the evaluation even without
@@ -265,7 +267,9 @@ def make_series_fitter(last_date: dt.date, config: RunConfig, fitter: Fitter | N
 
         # Backtest: train on ds <= m - holdout, score the last days.
         train = days <= m - holdout
-        if train.sum() < config.min_history:
+        if not backtest:
+            out.append(_status_row(sku, "holdout", "skipped"))
+        elif train.sum() < config.min_history:
             out.append(_status_row(sku, "holdout", "short"))
         else:
             try:
@@ -326,16 +330,19 @@ def fit_series_models(
     config: RunConfig = RunConfig(),
     fitter: Fitter | None = None,
     partitions: int | None = None,
+    backtest: bool = True,
 ) -> DataFrame:
     """Fit every modelled SKU in parallel; returns the long model output table.
 
     Rows: kind 'forecast' (ds, yhat, bounds), 'backtest' (ds, yhat) and the
-    status rows 'fit' and 'holdout'. Only ``sku, ds, y`` reach Python.
+    status rows 'fit' and 'holdout'. Only ``sku, ds, y`` reach Python. Without
+    ``backtest`` each SKU is fitted once, and no hold-out errors follow.
     """
     n = partitions or fit_partitions(daily.sparkSession)
     modelled = routes.filter(F.col("method") == SEASONAL).select("sku")
     series = daily.join(modelled, "sku", "left_semi").select("sku", "ds", "y").repartition(n, "sku")
-    return series.groupBy("sku").applyInPandas(make_series_fitter(last_date, config, fitter), MODEL_OUTPUT_SCHEMA)
+    fit = make_series_fitter(last_date, config, fitter, backtest)
+    return series.groupBy("sku").applyInPandas(fit, MODEL_OUTPUT_SCHEMA)
 
 
 ROLLING_SCHEMA = T.StructType(
@@ -509,3 +516,172 @@ def model_evaluation(routes: DataFrame, scores: DataFrame, model_output: DataFra
 def overall_mape(evaluation: DataFrame) -> DataFrame:
     """Unweighted mean of the per-SKU errors that exist, and how many there are."""
     return evaluation.agg(F.avg("mape").alias("overall_mape"), F.count("mape").alias("scored_skus"))
+
+
+# ---------------------------------------------------------------------------
+# Forecasts that count days without a sale
+# ---------------------------------------------------------------------------
+
+
+def zero_filled(daily: DataFrame) -> DataFrame:
+    """The daily series with 0 for every day without a sale between a SKU's first and last sale."""
+    following = F.lead("ds").over(Window.partitionBy("sku").orderBy("ds"))
+    until = F.coalesce(F.date_sub("following", 1), F.col("ds"))
+    spread = daily.withColumn("following", following).select(
+        "sku", "y", F.posexplode(F.sequence("ds", until)).alias("gap", "ds")
+    )
+    return spread.select("sku", "ds", F.when(F.col("gap") == 0, F.col("y")).otherwise(F.lit(0.0)).alias("y"))
+
+
+def zero_filled_forecast(
+    daily: DataFrame,
+    routes: DataFrame,
+    current: DataFrame,
+    last_date: dt.date,
+    config: RunConfig = RunConfig(),
+    fitter: Fitter | None = None,
+) -> DataFrame:
+    """The rows of a ``current`` forecast, forecast again with days without a sale as 0.
+
+    Means and fits over days sold over-forecast slow sellers. Here each SKU's
+    series is filled with zeros between its first and last sale before the
+    mean is taken or the model fitted. SKU, day and method stay those of
+    ``current``, whose forecast is kept as ``current_yhat``. A SKU whose fit on
+    the filled series fails gets the mean of that series.
+    """
+    fitted = fit_series_models(zero_filled(daily), routes, last_date, config, fitter, backtest=False)
+    modelled = seasonal_forecast_rows(fitted).drop("method")
+    span = F.datediff(F.max("ds"), F.min("ds")) + 1
+    means = daily.groupBy("sku").agg(F.greatest(F.sum("y") / span, F.lit(0.0)).alias("mean_y"))
+    rows = current.select("sku", "ds", "method", F.col("yhat").alias("current_yhat"))
+    joined = rows.join(modelled, ["sku", "ds"], "left").join(means, "sku")
+    from_model = (F.col("method") == SEASONAL) & F.col("yhat").isNotNull()
+    low, high = config.fallback_band
+
+    def chosen(name: str, otherwise: F.Column) -> F.Column:
+        return F.when(from_model, F.col(name)).otherwise(otherwise).alias(name)
+
+    return joined.select(
+        "sku",
+        "ds",
+        chosen("yhat", F.col("mean_y")),
+        chosen("yhat_lower", F.col("mean_y") * low),
+        chosen("yhat_upper", F.col("mean_y") * high),
+        "method",
+        "current_yhat",
+    )
+
+
+# ---------------------------------------------------------------------------
+# The method that erred least
+# ---------------------------------------------------------------------------
+
+SOLD_MEAN = "sold_mean"
+CALENDAR_MEAN = "calendar_mean"
+
+
+def make_cutoff_fitter(cutoffs: list[dt.date], config: RunConfig, fitter: Fitter | None = None):
+    """The grouped function: one SKU's model forecast of the horizon after each cutoff, in units.
+
+    Cutoffs before the first sale are left out; a failed fit gives null.
+    """
+    fit = fitter or default_fitter
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        sku = str(pdf["sku"].iloc[0])
+        pdf = pdf.sort_values("ds", kind="stable")
+        days, y = _to_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float)
+        rows = []
+        for cutoff in cutoffs:
+            end = float((cutoff - EPOCH).days)
+            seen = days <= end
+            if not seen.any():
+                continue
+            try:
+                daily = fit(sku, days[seen], y[seen], config).predict(end + np.arange(1, config.horizon + 1))
+                units = float(np.maximum(daily, 0.0).sum())
+            except Exception:
+                units = np.nan
+            rows.append((sku, cutoff, units if np.isfinite(units) else None))
+        return pd.DataFrame(rows, columns=["sku", "cutoff", SEASONAL])
+
+    return run
+
+
+def best_method_weekly_forecast(
+    daily: DataFrame,
+    last_date: dt.date,
+    config: RunConfig = RunConfig(),
+    weeks: int = 4,
+    fitter: Fitter | None = None,
+) -> DataFrame:
+    """Units per SKU for the coming week from the method that erred least over the last ``weeks`` weeks.
+
+    Each method forecasts each of these weeks from the days before it, and the
+    absolute errors of the week totals are added up:
+
+    * ``sold_mean``: the mean of the days sold, times the days of the week;
+    * ``calendar_mean``: the same with days without a sale since the first sale as 0;
+    * ``seasonal``: the seasonal model, for SKUs with ``min_history`` days sold
+      before the first week scored.
+
+    Errors equal to six decimals go to the method listed first. SKUs first
+    sold in the last week have no score and use ``sold_mean``, as does a SKU
+    whose only usable model fit fails. Each day of the series is counted once
+    per cutoff in partial sums; only modelled series reach Python.
+    """
+    horizon = config.horizon
+    cutoffs = [last_date - dt.timedelta(days=horizon * week) for week in range(weeks, -1, -1)]
+    seen = F.col("ds") <= F.col("cutoff")
+    after = ~seen & (F.col("ds") <= F.date_add("cutoff", horizon))
+    history = (
+        daily.withColumn("cutoff", F.explode(F.array(*[F.lit(cutoff) for cutoff in cutoffs])))
+        .groupBy("sku", "cutoff")
+        .agg(
+            F.count_if(seen).alias("days_sold"),
+            F.sum(F.when(seen, F.col("y"))).alias("units"),
+            F.min("ds").alias("first_sale"),
+            F.coalesce(F.sum(F.when(after, F.col("y"))), F.lit(0.0)).alias("actual"),
+        )
+        .filter(F.col("days_sold") > 0)
+    )
+    scored = F.col("cutoff") < F.lit(last_date)
+    modelled = (
+        history.filter(scored).groupBy("sku").agg(F.min("days_sold").alias("days_sold"))
+        .filter(F.col("days_sold") >= config.min_history)
+    )
+    series = daily.join(modelled, "sku", "left_semi").select("sku", "ds", "y")
+    fitted = (
+        series.repartition(fit_partitions(daily.sparkSession), "sku")
+        .groupBy("sku")
+        .applyInPandas(make_cutoff_fitter(cutoffs, config, fitter), f"sku string, cutoff date, {SEASONAL} double")
+    )
+    calendar_days = F.datediff("cutoff", "first_sale") + 1
+    forecasts = history.join(fitted, ["sku", "cutoff"], "left").withColumns(
+        {
+            SOLD_MEAN: F.lit(float(horizon)) * F.col("units") / F.col("days_sold"),
+            CALENDAR_MEAN: F.lit(float(horizon)) * F.col("units") / calendar_days,
+        }
+    )
+    methods = [SOLD_MEAN, CALENDAR_MEAN, SEASONAL]
+
+    def error(method: str) -> F.Column:
+        total = F.sum(F.when(scored, F.abs(F.col(method) - F.col("actual"))))
+        return F.when(F.count(method) == F.count(F.lit(1)), total).alias(f"{method}_error")
+
+    per_sku = forecasts.groupBy("sku").agg(
+        F.count_if(scored).cast("int").alias("weeks_scored"),
+        *[error(method) for method in methods],
+        *[F.max(F.when(~scored, F.col(method))).alias(method) for method in methods],
+    )
+    rounded = {method: F.round(f"{method}_error", 6) for method in methods}
+    smallest = F.least(*rounded.values())
+    best = F.coalesce(*[F.when(rounded[method] == smallest, F.lit(method)) for method in methods], F.lit(SOLD_MEAN))
+    chosen = F.coalesce(*[F.when(F.col("method") == method, F.col(method)) for method in methods])
+    return per_sku.withColumn("method", best).select(
+        "sku",
+        "weeks_scored",
+        *[f"{method}_error" for method in methods],
+        "method",
+        weekly_units_from(chosen).alias("predicted_qty_week"),
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import exact_sum, round_half_even
+from larder.functions import exact_sum, round_half_even, strip_whitespace
 
 
 def explode_recipes(weekly: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -124,3 +124,45 @@ def order_vs_recent_usage(order: DataFrame, daily: DataFrame, recipes: DataFrame
         used.alias("mean_weekly_grams"),
         F.when(used != 0, F.col("with_buffer_grams") / used).alias("order_to_usage"),
     )
+
+
+def printed_ingredients(sales: DataFrame) -> DataFrame:
+    """Lines and units per SKU and ingredient printed on its tickets.
+
+    An ingredient counts once per line. A row with null ``ingredient`` per SKU
+    counts all its lines that have an ingredient list, so one pass gives both.
+    """
+    parts = F.transform(F.split("ingredient_list", ","), strip_whitespace)
+    names = F.array_distinct(F.filter(parts, lambda name: name != ""))
+    return (
+        sales.filter(F.col("sku").isNotNull() & F.col("ingredient_list").isNotNull())
+        .select("sku", "quantity", F.explode(F.concat(F.array(F.lit(None).cast("string")), names)).alias("ingredient"))
+        .groupBy("sku", "ingredient")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    )
+
+
+def recipe_gap_report(printed: DataFrame, recipes: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Ingredients printed on at least ``min_share`` of a SKU's lines that its recipe gives no weight.
+
+    ``printed`` comes from ``printed_ingredients``. The share leaves out notes
+    typed at the till. ``problem`` says what is missing: the whole recipe, the
+    ingredient in it, or its weight. Such ingredients are short in every order.
+    """
+    totals = printed.filter(F.col("ingredient").isNull()).select("sku", F.col("lines").alias("sku_lines"))
+    weights = recipes.groupBy("sku", "ingredient").agg(F.max("grams").alias("grams"))
+    with_recipe = recipes.select("sku").distinct().withColumn("has_recipe", F.lit(True))
+    problem = (
+        F.when(F.col("has_recipe").isNull(), F.lit("no_recipe"))
+        .when(F.col("grams").isNull(), F.lit("no_ingredient"))
+        .otherwise(F.lit("no_weight"))
+    )
+    return (
+        printed.filter(F.col("ingredient").isNotNull())
+        .join(totals, "sku")
+        .filter(F.col("lines") >= F.lit(min_share) * F.col("sku_lines"))
+        .join(weights, ["sku", "ingredient"], "left")
+        .filter(F.coalesce(F.col("grams") <= 0, F.lit(True)))
+        .join(with_recipe, "sku", "left")
+        .select("sku", "ingredient", "lines", "units", problem.alias("problem"))
+    )

@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each reads the raw tables of a data folder and returns one result.
 
 Every function takes ``(spark, data_dir)`` where ``data_dir`` holds
-``order_lines``, ``recipe_lines`` and ``workbook_files`` as parquet. Jobs that
+``order_lines``, ``recipe_lines`` and ``workbook_files`` as parquet, and for the
+stock jobs ``stock_on_hand`` and ``supplier_packs``. Jobs that
 store tables take an optional ``output_dir``: run again with the same one, they
 replace their reports and go on with their streams and loads. Without it they
 write to a fresh folder under the session's shared checkpoint folder
@@ -17,16 +18,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RunConfig
-from larder.operators import analytics, approximate, cleaning, forecasting, replenishment
+from larder.functions import ISO_DATE
+from larder.operators import analytics, approximate, cleaning, forecasting, replenishment, stock
 from larder.plans import intake, runs
 from larder.session import cut_lineage, run_dir
 from larder.sources import workbooks
-from larder.sources.sinks import write_csv, write_table
-from larder.sources.tables import read_order_lines, read_recipe_lines, read_workbook_files, table_path
+from larder.sources.sinks import stored_table, write_csv, write_table
+from larder.sources.tables import read_order_lines, read_recipe_lines, read_table, read_workbook_files, table_path
 from larder.streaming import feeds
 from larder.streaming.store import KeyedTable
 
 CONFIG = RunConfig()
+# The written forms of dates in the tills' exports.
+TILL_DATES = (ISO_DATE, "DD-MM-YYYY", "M/D/YYYY")
+TWO_WEEK_REPORT = RunConfig(horizon=14, safety_buffer=0.15, min_history=20, date_formats=TILL_DATES)
 # Fixed report time, so that ``run_summary`` is reproducible.
 REPORT_TIME = dt.datetime(2025, 1, 1, 6, 0)
 
@@ -47,8 +52,17 @@ def _mean_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.mean_weekly_forecast(_daily(spark, data_dir), CONFIG.horizon)
 
 
-def _forecast_run(spark: SparkSession, data_dir: str, config: RunConfig = CONFIG) -> runs.ForecastResult:
-    return runs.run_forecast(_daily(spark, data_dir), config)
+def _forecast_run(
+    spark: SparkSession, data_dir: str, config: RunConfig = CONFIG, backtest: bool = True
+) -> runs.ForecastResult:
+    return runs.run_forecast(_daily(spark, data_dir), config, backtest=backtest)
+
+
+def _stored_with_counts(result: DataFrame, counts: Observation, out: str, name: str) -> DataFrame:
+    """Store a result, and beside it as ``cleaning_audit`` (CSV) what was counted in the same scan."""
+    table = stored_table(result, os.path.join(out, name))
+    write_csv(cleaning.observed_counts(result.sparkSession, counts), os.path.join(out, "cleaning_audit"))
+    return table
 
 
 # --- Inputs, cleaning and audits ------------------------------------------------
@@ -63,11 +77,13 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(read_order_lines(spark, data_dir), read_recipe_lines(spark, data_dir))
 
 
-def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines with a readable date; the dropped count is the observed metric ``bad_dates``."""
+def parse_order_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lines with a readable date, stored; the number dropped is ``bad_dates`` in the audit beside them."""
+    dropped = Observation("bad_dates")
     raw = read_order_lines(spark, data_dir)
-    parsed = cleaning.parse_order_dates(raw, keep_raw="raw_order_date", observation="parse_order_dates")
-    return parsed.select("line_id", "raw_order_date", "order_date")
+    parsed = cleaning.parse_order_dates(raw, keep_raw="raw_order_date", observation=dropped)
+    out = output_dir or run_dir(spark, "parse_order_dates")
+    return _stored_with_counts(parsed.select("line_id", "raw_order_date", "order_date"), dropped, out, "order_dates")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +91,13 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.coerce_numeric(raw).select("line_id", "quantity", "unit_price", "total_price")
 
 
-def filter_valid_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines with a positive quantity; the dropped count is the observed metric ``bad_quantities``."""
-    raw = read_order_lines(spark, data_dir)
-    numeric = cleaning.coerce_numeric(raw, ("quantity",))
-    return cleaning.filter_valid_quantity(numeric, observation="filter_valid_quantity").select("line_id", "quantity")
+def filter_valid_quantity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lines with a positive quantity, stored; the number dropped is ``bad_quantities`` in the audit beside them."""
+    dropped = Observation("bad_quantities")
+    numeric = cleaning.coerce_numeric(read_order_lines(spark, data_dir), ("quantity",))
+    valid = cleaning.filter_valid_quantity(numeric, observation=dropped).select("line_id", "quantity")
+    out = output_dir or run_dir(spark, "filter_valid_quantity")
+    return _stored_with_counts(valid, dropped, out, "valid_quantities")
 
 
 def impute_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +126,33 @@ def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The order-line audit counts are gathered in the same scan and written
     beside the table as ``cleaning_audit`` (CSV).
     """
+    audit = Observation("clean_sales_audit")
+    lines = cleaning.observed_sales(read_order_lines(spark, data_dir), audit, CONFIG.price_tolerance)
     out = output_dir or run_dir(spark, "clean_sales")
-    path = os.path.join(out, "clean_sales")
+    return _stored_with_counts(cleaning.kept_lines(lines), audit, out, "clean_sales")
+
+
+def clean_sales_date_formats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: tuple[str, ...] = TILL_DATES
+) -> DataFrame:
+    """``clean_sales`` with dates read in every listed format; ``date_format`` is the number of the one that fitted."""
     audit = Observation("clean_sales_audit")
-    write_table(cleaning.clean_sales_observed(read_order_lines(spark, data_dir), audit, CONFIG.price_tolerance), path)
-    write_csv(cleaning.observed_counts(spark, audit), os.path.join(out, "cleaning_audit"))
-    return spark.read.parquet(path)
+    lines = cleaning.observed_sales(read_order_lines(spark, data_dir), audit, CONFIG.price_tolerance, date_formats)
+    columns = list(cleaning.CLEAN_SALES_COLUMNS)
+    columns.insert(columns.index("order_date") + 1, "date_format")
+    out = output_dir or run_dir(spark, "clean_sales_date_formats")
+    return _stored_with_counts(lines.filter("kept").select(*columns), audit, out, "clean_sales")
 
 
 def validate_raw_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the lines cleaning drops, stored as their own table."""
-    path = os.path.join(output_dir or run_dir(spark, "validate_raw_sales"), "quarantine")
-    write_table(cleaning.validate_raw_sales(read_order_lines(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    """Store every line cleaned and judged, kept and quarantined lines in folders of their own; return the quarantine.
+
+    One scan gives both: ``cleaning.kept_lines`` of the stored ``lines`` table is the clean sales table.
+    """
+    lines = cleaning.annotate_sales(read_order_lines(spark, data_dir), CONFIG.price_tolerance)
+    path = os.path.join(output_dir or run_dir(spark, "validate_raw_sales"), "lines")
+    write_table(lines, path, partition_by=["kept"])
+    return cleaning.rejected_lines(spark.read.schema(lines.schema).parquet(path))
 
 
 def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,12 +289,12 @@ def mean_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    fc = _forecast_run(spark, data_dir)
+    fc = _forecast_run(spark, data_dir, backtest=False)
     return forecasting.seasonal_forecast_rows(fc.model_output).select("sku", "ds", "yhat", "method")
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    fc = _forecast_run(spark, data_dir)
+    fc = _forecast_run(spark, data_dir, backtest=False)
     return forecasting.seasonal_forecast_rows(fc.model_output).select("sku", "ds", "yhat_lower", "yhat_upper")
 
 
@@ -280,7 +312,7 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _forecast_run(spark, data_dir).weekly
+    return _forecast_run(spark, data_dir, backtest=False).weekly
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +330,19 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_anchor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _forecast_run(spark, data_dir, RunConfig(anchor="global")).forecast
+    return _forecast_run(spark, data_dir, RunConfig(anchor="global"), backtest=False).forecast
+
+
+def zero_filled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily forecast with days without a sale as 0, beside the current forecast."""
+    fc = _forecast_run(spark, data_dir, backtest=False)
+    return forecasting.zero_filled_forecast(fc.daily, fc.routes, fc.forecast, fc.last_date, CONFIG)
+
+
+def best_method_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's units per SKU from the method that erred least over the last four weeks."""
+    daily = cut_lineage(_daily(spark, data_dir))
+    return forecasting.best_method_weekly_forecast(daily, forecasting.last_sale_date(daily), CONFIG)
 
 
 def global_anchor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,12 +355,12 @@ def global_anchor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    fc = _forecast_run(spark, data_dir)
+    fc = _forecast_run(spark, data_dir, backtest=False)
     return analytics.weekly_actual_vs_forecast(fc.daily, fc.forecast, CONFIG.top_skus)
 
 
 def ingredient_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    fc = _forecast_run(spark, data_dir)
+    fc = _forecast_run(spark, data_dir, backtest=False)
     return replenishment.ingredient_forecast_daily(fc.forecast, _recipes(spark, data_dir))
 
 
@@ -357,6 +401,59 @@ def replenishment_run(
     return result.order
 
 
+def configured_replenishment_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: RunConfig = TWO_WEEK_REPORT,
+    generated_at: dt.datetime | None = None,
+) -> DataFrame:
+    """The full run with the caller's parameters, as the cells of its four report sheets.
+
+    Each sheet is also written with its headings under ``sheets`` in the output folder.
+    """
+    result = runs.replenishment_run(
+        read_order_lines(spark, data_dir),
+        read_recipe_lines(spark, data_dir),
+        config,
+        output_dir=output_dir or run_dir(spark, "configured_replenishment_report"),
+        generated_at=generated_at,
+    )
+    return runs.report_cells(result.sheets)
+
+
+def ingredient_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days the stock of each ingredient lasts at the coming week's forecast use."""
+    use = ingredient_forecast_daily(spark, data_dir)
+    return stock.ingredient_stock_cover(use, read_table(spark, data_dir, "stock_on_hand"), CONFIG.horizon)
+
+
+def stock_aware_purchase_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
+) -> DataFrame:
+    """Next week's order less the stock on hand, in whole packs; also written as ``stock_aware_order`` (CSV)."""
+    out = output_dir or run_dir(spark, "stock_aware_purchase_order")
+    result = runs.replenishment_run(
+        read_order_lines(spark, data_dir), read_recipe_lines(spark, data_dir), config, output_dir=out
+    )
+    order = stock.stock_aware_order(
+        result.order,
+        read_table(spark, data_dir, "stock_on_hand"),
+        read_table(spark, data_dir, "supplier_packs"),
+        result.forecast.window,
+    )
+    order = stored_table(order, os.path.join(out, "stock_aware_order_table"))
+    write_csv(order, os.path.join(out, "stock_aware_order"))
+    return order
+
+
+def recipe_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredients printed on a SKU's tickets that its recipe lacks or gives no weight."""
+    # The counts are read twice (per SKU and per ingredient); storing them keeps that to one scan.
+    printed = cut_lineage(replenishment.printed_ingredients(_sales(spark, data_dir)))
+    return replenishment.recipe_gap_report(printed, _recipes(spark, data_dir))
+
+
 def order_vs_recent_usage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
 ) -> DataFrame:

@@ -17,13 +17,14 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.config import RunConfig
+from larder.functions import title_label
 from larder.operators import analytics, cleaning, forecasting, replenishment
 from larder.session import cut_lineage
-from larder.sources.sinks import write_csv, write_table
+from larder.sources.sinks import stored_table, write_csv, write_table
 
 
 @dataclass
@@ -47,17 +48,21 @@ def run_forecast(
     fitter: forecasting.Fitter | None = None,
     checkpoint: bool = True,
     daily_stored: bool = False,
+    backtest: bool = True,
 ) -> ForecastResult:
     """Route, fit, backtest and forecast every SKU of a daily series table.
 
     ``daily_stored`` says the series is already read from stored files, so
-    only the model output needs its lineage cut.
+    only the model output needs its lineage cut. Without ``backtest`` each SKU
+    is fitted once and all hold-out errors are null.
     """
     if checkpoint and not daily_stored:
         daily = cut_lineage(daily)
     last_date = forecasting.last_sale_date(daily)
     routes = forecasting.route_series(daily, config.min_history)
-    model_output = forecasting.fit_series_models(daily, routes, last_date, config, fitter)
+    model_output = forecasting.fit_series_models(
+        daily, routes, last_date, config, fitter, backtest=backtest
+    )
     if checkpoint:
         model_output = cut_lineage(model_output)
     forecast = forecasting.forecast_demand(routes, model_output, last_date, config)
@@ -141,7 +146,9 @@ def report_tables(
             F.col("with_buffer_kg").alias("Order Qty (kg)"),
         ),
         "forecast_by_sku": weekly.select(
-            F.col("sku").alias("SKU"), F.col("predicted_qty_week").alias("Predicted Units (Next Week)")
+            F.col("sku").alias("SKU"),
+            title_label("sku").alias("Label"),
+            F.col("predicted_qty_week").alias("Predicted Units"),
         ),
         "model_evaluation": evaluation.select(
             F.col("sku").alias("SKU"), F.col("mape_pct").alias("MAPE (%)"), F.col("method").alias("Method")
@@ -149,9 +156,57 @@ def report_tables(
     }
 
 
-def _written(table: DataFrame, path: str) -> DataFrame:
-    write_table(table, path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+SHEET_TITLES = {
+    "summary": "Summary",
+    "purchase_order": "Purchase Order",
+    "forecast_by_sku": "Forecast by SKU",
+    "model_evaluation": "Model Evaluation",
+}
+
+
+def _numbered(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with ``row``, its place from 1 in the order of ``key``.
+
+    The rows are sorted into ranges, numbered inside each range, and shifted by
+    the rows of the ranges before it, so no task sees the whole table. The
+    ranges are stored, since they may fall differently when computed again.
+    """
+    ranges = cut_lineage(df.repartitionByRange(key).withColumn("range", F.spark_partition_id()))
+    so_far = F.sum("rows").over(Window.orderBy("range"))
+    before = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("rows")).select(
+        "range", (so_far - F.col("rows")).alias("before")
+    )
+    place = F.row_number().over(Window.partitionBy("range").orderBy(key))
+    return ranges.join(before, "range").withColumn("row", (F.col("before") + place).cast("int")).drop("range", "before")
+
+
+def report_cells(sheets: dict[str, DataFrame]) -> DataFrame:
+    """The sheets of ``report_tables`` as one table with a row per cell below the headings.
+
+    ``text`` or ``number`` holds the cell, by the type of its column; both are
+    null for an empty cell. The summary keeps its order of fields, the purchase
+    order its ranks, and the other two are in the order of their SKUs.
+    """
+    fields = F.array(*[F.lit(field) for field in SUMMARY_FIELDS])
+    in_order = {
+        "summary": sheets["summary"].withColumn("row", F.array_position(fields, F.col("Field")).cast("int")),
+        "purchase_order": sheets["purchase_order"].withColumn("row", F.col("`#`")),
+        "forecast_by_sku": _numbered(sheets["forecast_by_sku"], "SKU"),
+        "model_evaluation": _numbered(sheets["model_evaluation"], "SKU"),
+    }
+    tables = []
+    for name, sheet in in_order.items():
+        cells = []
+        for heading, kind in sheets[name].dtypes:
+            value, is_text = F.col(f"`{heading}`"), kind == "string"
+            text = value if is_text else F.lit(None).cast("string")
+            number = F.lit(None).cast("double") if is_text else value.cast("double")
+            cells.append(F.struct(F.lit(heading).alias("heading"), text.alias("text"), number.alias("number")))
+        tables.append(sheet.select(F.lit(SHEET_TITLES[name]).alias("sheet"), "row", F.inline(F.array(*cells))))
+    first, *others = tables
+    for table in others:
+        first = first.unionByName(table)
+    return first
 
 
 @dataclass
@@ -162,6 +217,7 @@ class ReplenishmentResult:
     forecast: ForecastResult
     recipes: DataFrame
     summary: DataFrame
+    sheets: dict[str, DataFrame]
     audit: DataFrame | None
     output_dir: str | None
 
@@ -201,20 +257,21 @@ def replenish_daily(
     order = replenishment.purchase_order(fc.weekly, recipes, config.safety_buffer)
     if output_dir:
         # Both are used several times below, so they are computed once and read back.
-        order = _written(order, os.path.join(output_dir, "purchase_order_table"))
-        fc.evaluation = _written(fc.evaluation, os.path.join(output_dir, "model_evaluation_table"))
+        order = stored_table(order, os.path.join(output_dir, "purchase_order_table"))
+        fc.evaluation = stored_table(fc.evaluation, os.path.join(output_dir, "model_evaluation_table"))
     summary = run_summary(fc.evaluation, order, fc.window, generated_at or dt.datetime.now(), config)
+    sheets = report_tables(summary, order, fc.weekly, fc.evaluation, config.safety_buffer)
     if output_dir:
         write_csv(fc.evaluation, os.path.join(output_dir, "model_evaluation"))
         write_csv(fc.weekly, os.path.join(output_dir, "weekly_forecast"))
         write_csv(order, os.path.join(output_dir, "purchase_order"))
         write_csv(summary, os.path.join(output_dir, "run_summary"))
-        for name, sheet in report_tables(summary, order, fc.weekly, fc.evaluation, config.safety_buffer).items():
+        for name, sheet in sheets.items():
             write_csv(sheet, os.path.join(output_dir, "sheets", name))
         write_table(fc.forecast, os.path.join(output_dir, "daily_forecast"))
         if audit is not None:
             write_csv(audit, os.path.join(output_dir, "cleaning_audit"))
-    return ReplenishmentResult(order, fc, recipes, summary, audit, output_dir)
+    return ReplenishmentResult(order, fc, recipes, summary, sheets, audit, output_dir)
 
 
 def replenishment_run(
@@ -231,7 +288,7 @@ def replenishment_run(
     that scan, and the stored aggregate feeds both the daily series and the
     cleaning audit.
     """
-    summary = cut_lineage(cleaning.sales_line_summary(raw_sales, config.price_tolerance))
+    summary = cut_lineage(cleaning.sales_line_summary(raw_sales, config.price_tolerance, config.date_formats))
     daily = analytics.daily_sku_demand_from_summary(summary)
     recipes = cleaning.clean_recipes(raw_recipes)
     audit = cleaning.cleaning_audit(raw_sales, raw_recipes, config.price_tolerance, summary=summary)

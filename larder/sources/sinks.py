@@ -15,6 +15,12 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def stored_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as parquet, replacing earlier output, and read it back."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write a table as parquet, replacing earlier output."""
     writer = df.write.mode("overwrite")

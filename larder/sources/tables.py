@@ -74,6 +74,11 @@ def read_recipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select([raw[f"`{name}`"].cast("string").alias(name) for name in raw.columns])
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A typed table of the data folder, such as ``stock_on_hand`` or ``supplier_packs``."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheet export folder as a table of (path, modified_at, length, content)."""
     return spark.read.schema(WORKBOOK_FILES_SCHEMA).parquet(table_path(data_dir, "workbook_files"))

@@ -129,7 +129,7 @@ def test_observed_counts_equal_the_audit(spark, dirty):
     from pyspark.sql import Observation
 
     audit = Observation("audit")
-    kept = cleaning.clean_sales_observed(dirty, audit).count()
+    kept = cleaning.kept_lines(cleaning.observed_sales(dirty, audit)).count()
     observed = dict(cleaning.observed_counts(spark, audit).collect())
     expected = dict(cleaning.sales_cleaning_audit(dirty).collect())
     assert observed == expected and observed["sales_rows_kept"] == kept

@@ -225,3 +225,46 @@ def test_rolling_backtest_does_not_depend_on_partitioning(spark):
         # Sums within a group may be added in another order; values agree to rounding.
         for field in ("actual_units", "forecast_units", "mape", "week_error", "week_bias"):
             assert x[field] == pytest.approx(y[field], rel=1e-12, abs=1e-12)
+
+
+def _series(spark, rows):
+    return spark.createDataFrame(rows, "sku string, ds date, y double")
+
+
+def test_days_without_a_sale_count_as_zero(spark):
+    start = dt.date(2023, 1, 1)
+    regular = [("slow", start + dt.timedelta(days=2 * i), 5.0) for i in range(365)]
+    last = regular[-1][1]
+    short = [("new", last - dt.timedelta(days=3), 4.0), ("new", last, 2.0)]
+    daily = _series(spark, regular + short)
+    assert forecasting.zero_filled(daily).filter("sku = 'new'").orderBy("ds").toPandas()["y"].tolist() == [4.0, 0.0, 0.0, 2.0]
+    fc = run_forecast(daily, RunConfig(), backtest=False)
+    got = forecasting.zero_filled_forecast(fc.daily, fc.routes, fc.forecast, fc.last_date).toPandas()
+    assert len(got) == fc.forecast.count() == 14
+    slow, new = got[got["sku"] == "slow"], got[got["sku"] == "new"]
+    assert abs(slow["yhat"].sum() - 17.5) < 1.75 and abs(slow["current_yhat"].sum() - 35) < 3.5
+    assert (new["yhat"] == 1.5).all() and (new["current_yhat"] == 3.0).all()
+    assert (new["yhat_lower"] == 1.5 * 0.7).all() and (new["yhat_upper"] == 1.5 * 1.3).all()
+
+
+def test_best_method_by_hand(spark):
+    last = dt.date(2024, 12, 31)
+    every_fourteen = [("rare", last - dt.timedelta(days=14 * i), 7.0) for i in range(10)]
+    daily_seller = [("steady", last - dt.timedelta(days=i), 2.0) for i in range(60)]
+    first_week = [("fresh", last, 3.0)]
+    daily = _series(spark, every_fourteen + daily_seller + first_week)
+    got = {row["sku"]: row for row in forecasting.best_method_weekly_forecast(daily, last, fitter=_mean_fitter).collect()}
+    steady, rare, fresh = got["steady"], got["rare"], got["fresh"]
+    assert (steady["weeks_scored"], steady["method"], steady["predicted_qty_week"]) == (4, "sold_mean", 14)
+    assert steady["sold_mean_error"] == steady["calendar_mean_error"] == steady["seasonal_error"] == 0.0
+    # 49 a week when means count days sold only; 7 or 0 were sold.
+    assert rare["sold_mean_error"] == 2 * 42 + 2 * 49 and rare["seasonal_error"] is None
+    assert rare["method"] == "calendar_mean" and rare["predicted_qty_week"] == round(7 * 70 / 127)
+    assert tuple(fresh)[1:] == (0, None, None, None, "sold_mean", 21)
+
+
+def test_one_fit_per_series_without_backtest(shapes):
+    fc = run_forecast(shapes, RunConfig(), backtest=False)
+    both = run_forecast(shapes, RunConfig())
+    assert fc.model_output.filter("kind = 'backtest'").count() == 0
+    assert sorted(fc.forecast.collect()) == sorted(both.forecast.collect())

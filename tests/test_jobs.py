@@ -1,20 +1,22 @@
 """Jobs on empty tables, with padded headers, and run twice into one folder."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from larder.cli import available_jobs
-from larder.functions import exact_sum, parse_iso_date, parse_number
+from larder.functions import exact_sum, first_date, parse_iso_date, parse_number, title_label
 from larder.functions.calendar import hour_of_time
+from larder.operators.cleaning import kept_lines
 from larder.plans import jobs
 
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, sf0001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
-    for name in ("order_lines", "recipe_lines", "workbook_files"):
+    for name in ("order_lines", "recipe_lines", "workbook_files", "stock_on_hand", "supplier_packs"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
@@ -54,3 +56,61 @@ def test_strict_text_and_safe_sums(spark):
         for values in ([4e-7] * 10, [0.1] * 10, [1e33, 1.0], [None, 2.5], [None])
     }
     assert list(sums.values()) == [4e-6, 1.0, 1e33, 2.5, None]
+
+
+def test_dates_in_listed_formats(spark):
+    texts = ["2024-02-03 10:00:00", "03-02-2024", "2/3/2024", "02/03/2024", "30-02-2024", "3-2-2024", " 2/3/2024", "2/3/2024\n", None]
+    found = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, d string")
+    day, number = first_date("d", jobs.TILL_DATES)
+    got = [(str(row[0]), row[1]) for row in found.orderBy("i").select(day, number).collect()]
+    assert got == [("2024-02-03", 1), ("2024-02-03", 2), ("2024-02-03", 3), ("2024-02-03", 3)] + [("None", None)] * 5
+
+
+def test_more_date_formats_only_add_lines(spark, sf0001):
+    got = jobs.clean_sales_date_formats(spark, sf0001)
+    iso = got.filter("date_format = 1").drop("date_format")
+    assert sorted(map(str, iso.collect())) == sorted(map(str, jobs.clean_sales(spark, sf0001).collect()))
+    assert {row[0] for row in got.select("date_format").distinct().collect()} == {1, 2, 3}
+
+
+def test_labels(spark):
+    found = spark.createDataFrame([("ember_DELUXE_l",), ("jalape_o_2go",), (None,)], "sku string").select(title_label("sku"))
+    assert [row[0] for row in found.collect()] == ["Ember Deluxe L", "Jalape O 2Go", None]
+
+
+def test_dropped_lines_are_counted_beside_the_result(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/order_lines.parquet").count()
+    for job, metric in ((jobs.parse_order_dates, "bad_dates"), (jobs.filter_valid_quantity, "bad_quantities")):
+        out = str(tmp_path / metric)
+        kept = job(spark, sf0001, output_dir=out).count()
+        audit = spark.read.option("header", True).csv(f"{out}/cleaning_audit").collect()
+        assert [tuple(row) for row in audit] == [(metric, str(raw - kept))]
+
+
+def test_validation_stores_clean_and_quarantined_lines(spark, sf0001, tmp_path):
+    rejected = jobs.validate_raw_sales(spark, sf0001, output_dir=str(tmp_path)).count()
+    kept = kept_lines(spark.read.parquet(str(tmp_path / "lines")).withColumn("kept", F.col("kept").cast("boolean")))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, jobs.clean_sales(spark, sf0001).collect()))
+    assert rejected + kept.count() == spark.read.parquet(f"{sf0001}/order_lines.parquet").count()
+
+
+def test_intake_audit_covers_all_loaded_files(spark, sf0001, tmp_path):
+    for _ in range(2):
+        lines = jobs.ingest_sales_workbooks(spark, sf0001, output_dir=str(tmp_path)).count()
+        audit = spark.read.option("header", True).csv(str(tmp_path / "cleaning_audit"))
+        assert dict(map(tuple, audit.collect()))["sales_rows_kept"] == str(lines)
+
+
+def test_report_sheets(spark, sf0001, tmp_path):
+    for _ in range(2):
+        cells = jobs.configured_replenishment_report(spark, sf0001, str(tmp_path), generated_at=dt.datetime(2025, 1, 1, 6))
+    table = cells.toPandas()
+    assert not table.duplicated(["sheet", "row", "heading"]).any()
+    summary = table[(table["sheet"] == "Summary") & (table["heading"] == "Value")].set_index("row")["text"]
+    assert summary[1] == "2025-01-01 06:00" and summary[3] == "14 days" and summary[8] == "15%"
+    for sheet in ("Forecast by SKU", "Model Evaluation"):
+        skus = table[(table["sheet"] == sheet) & (table["heading"] == "SKU")].sort_values("row")
+        assert skus["row"].tolist() == list(range(1, len(skus) + 1)) and skus["text"].is_monotonic_increasing
+    written = spark.read.option("header", True).csv(str(tmp_path / "sheets" / "purchase_order"))
+    assert "Order Qty incl. 15% Buffer (g)" in written.columns
+    assert written.count() == table[table["sheet"] == "Purchase Order"]["row"].nunique()
