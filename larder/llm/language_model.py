@@ -20,15 +20,14 @@ class Shape:
     ids: words are hashed to this many token ids.
     width: size of the hidden vector.
     reach: words on each side that a prediction sees.
-    rounds: passes over the corpus; after each, the tasks' models are averaged.
-    masked: one word in this many is predicted, and learnt from, in each pass.
+    rounds: passes over the corpus; each word is predicted, and learnt from, in one of them.
+        After each pass the tasks' models are averaged.
     """
 
     ids: int = 512
     width: int = 24
     reach: int = 2
     rounds: int = 2
-    masked: int = 16
     rate: float = 0.1
     block: int = 512
 
@@ -73,7 +72,7 @@ def _predict(around: np.ndarray, inputs: np.ndarray, outputs: np.ndarray, offset
 
 
 def _learn(batches: Iterator[pa.RecordBatch], shape: Shape, values: np.ndarray, number: int) -> Iterator[pa.RecordBatch]:
-    """Gradient steps over the masked words of a task's documents; gives the task's model and its word count."""
+    """Gradient steps over the words of a task's documents that pass ``number`` predicts; gives the task's model and its word count."""
     values, seen = values.copy(), 0
     inputs, outputs, offsets = shape.parts(values)
     squares = np.full(len(values), 1e-2, np.float32)
@@ -81,8 +80,10 @@ def _learn(batches: Iterator[pa.RecordBatch], shape: Shape, values: np.ndarray,
     by_input, by_output, by_offset = shape.parts(gradient)
     for whole in batches:
         for batch in slices(whole, "text"):
-            words, ids, around, _ = _windows(batch.column("text"), shape)
-            chosen = mixed(words + np.arange(len(words), dtype=np.uint64)) % np.uint64(shape.masked) == number % shape.masked
+            words, ids, around, bounds = _windows(batch.column("text"), shape)
+            # The place in the text, not in the batch: batches may be cut differently in each pass.
+            places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+            chosen = mixed(words + places.astype(np.uint64)) % np.uint64(shape.rounds) == number
             ids, around = ids[chosen], around[:, chosen]
             for start in range(0, len(ids), 4 * shape.block):
                 part, near = ids[start : start + 4 * shape.block], around[:, start : start + 4 * shape.block]

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,11 +220,17 @@ def test_predictable_text_scores_higher(make_docs):
     regular = ["the cat sat on the mat and the dog sat on the rug " * 20] * 40
     shuffled = [" ".join(random.sample(text.split(), len(text.split()))) for text in regular]
     docs = make_docs(regular + shuffled)
-    shape = language_model.Shape(masked=2)
-    found = rows_of(language_model.pseudo_likelihood(docs, language_model.train(docs, shape), shape))
+    found = rows_of(language_model.pseudo_likelihood(docs, language_model.train(docs)))
     assert min(found[n].mean_log_likelihood for n in range(40)) > max(found[n].mean_log_likelihood for n in range(40, 80))
 
 
+def test_training_learns_from_every_word():
+    shape = language_model.Shape()
+    batch = pa.RecordBatch.from_pydict({"text": [words(0, 3000), None, "a b c"]})
+    passes = [language_model._learn(iter([batch]), shape, shape.start(), number) for number in range(shape.rounds)]
+    assert sum(part.column("words")[0].as_py() for learnt in passes for part in learnt) == 3003
+
+
 def test_co_training_finds_held_out_bad_documents(spark, make_docs):
     random.seed(6)
     texts = [words(random.randrange(300), 40) + (" rubbish" if n % 3 == 0 else "") for n in range(600)]
