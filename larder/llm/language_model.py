@@ -1,4 +1,10 @@
-"""Document scores from a small language model that predicts each word from the words on both sides."""
+"""Document scores from a small language model that predicts each word from the words on both sides.
+
+A prediction takes three steps: a group of token ids, an id in the group, and a
+word among those with that id. A network makes the first two choices from the
+neighbours; the last follows from how often each word occurs in the corpus. So
+every distinct word has a chance of its own, while the network stays small.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.storage import stored
 from larder.llm.word_hashes import BETWEEN_SPACES, mixed, slices, word_hashes
 
 
@@ -17,41 +24,134 @@ from larder.llm.word_hashes import BETWEEN_SPACES, mixed, slices, word_hashes
 class Shape:
     """Size and training of the model.
 
-    ids: words are hashed to this many token ids.
+    groups, members: there are ``groups * members`` token ids. The most frequent words have half of them,
+        one each; the other words share the rest by hash.
     width: size of the hidden vector.
     reach: words on each side that a prediction sees.
     rounds: passes over the corpus; each word is predicted, and learnt from, in one of them.
         After each pass the tasks' models are averaged.
+    listed: every task knows the counts of words that make up more than one in this many; there are fewer
+        than ``listed`` of them. The counts of the others are joined.
     """
 
-    ids: int = 512
+    groups: int = 16
+    members: int = 32
     width: int = 24
     reach: int = 2
     rounds: int = 2
     rate: float = 0.1
-    block: int = 512
+    block: int = 2048
+    listed: int = 1_000_000
+
+    @property
+    def ids(self) -> int:
+        return self.groups * self.members
 
     def parts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context vectors for each place and id, output vectors and output offsets, as views of one vector."""
+        """Context vectors for each place and id, output vectors and output offsets, as views of one vector.
+
+        The outputs are those of the groups, then those of the ids.
+        """
         inputs = 2 * self.reach * (self.ids + 1) * self.width
-        outputs = inputs + self.ids * self.width
+        outputs = inputs + (self.groups + self.ids) * self.width
         return (
             values[:inputs].reshape(2 * self.reach, self.ids + 1, self.width),
-            values[inputs:outputs].reshape(self.ids, self.width),
+            values[inputs:outputs].reshape(self.groups + self.ids, self.width),
             values[outputs:],
         )
 
     def start(self) -> np.ndarray:
-        size = (2 * self.reach * (self.ids + 1) + self.ids) * self.width + self.ids
+        outputs = self.groups + self.ids
+        size = (2 * self.reach * (self.ids + 1) + outputs) * self.width + outputs
         values = np.random.default_rng(3).normal(0, 0.1, size).astype(np.float32)
         self.parts(values)[2][:] = 0
         return values
 
 
-def _windows(texts: pa.Array, shape: Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, their ids, the ids around each (``shape.ids`` beyond the text) and each text's bounds."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """What every task knows of the counted words.
+
+    own: sorted hashes of the words with an id of their own.
+    listed, log_counts: sorted hashes of the frequent words, and the logarithms of their counts.
+    log_totals: logarithm of the count of all words of each id, an unseen one included where ids are shared.
+    """
+
+    own: np.ndarray
+    listed: np.ndarray
+    log_counts: np.ndarray
+    log_totals: np.ndarray
+
+    def ids(self, words: np.ndarray) -> np.ndarray:
+        place, found = _find(self.own, words)
+        shared = len(self.log_totals) // 2
+        return np.where(found, place, shared + words % (len(self.log_totals) - shared))
+
+
+@dataclass(frozen=True)
+class Model:
+    """A trained network, and the words it was trained on with their counts (``word``, ``count``)."""
+
+    shape: Shape
+    values: np.ndarray
+    vocabulary: Vocabulary
+    counts: DataFrame
+
+
+def _find(among: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``words`` in the sorted ``among``, and whether they are there."""
+    if not len(among):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    places = np.minimum(np.searchsorted(among, words), len(among) - 1)
+    return places, among[places] == words
+
+
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes as Spark's signed longs, and each text's bounds."""
     words, bounds = word_hashes(texts, BETWEEN_SPACES)
-    ids = (words % np.uint64(shape.ids)).astype(np.int64)
+    return words.view(np.int64), bounds
+
+
+def _count(batches: Iterator[pa.RecordBatch], most_words: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Distinct words and their counts, for every ``most_words`` words or so."""
+
+    def counted():
+        words, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "count"])
+
+    held = []
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            held.append(_hashes(batch.column("text"))[0])
+            if sum(map(len, held)) >= most_words:
+                yield counted()
+                held = []
+    if held:
+        yield counted()
+
+
+def count_words(texts: DataFrame, shape: Shape) -> tuple[DataFrame, Vocabulary]:
+    """Counts of all distinct words of ``text``, and what every task has to know of them."""
+    counts = stored(
+        texts.mapInArrow(_count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "vocabulary"
+    )
+    shared = shape.ids // 2
+    totals = np.zeros(shape.ids)
+    for row in counts.groupBy(F.pmod("word", F.lit(shape.ids - shared)).alias("id")).agg(F.sum("count").alias("count")).collect():
+        totals[shared + row["id"]] = row["count"]
+    listed = counts.filter(F.col("count") * shape.listed > int(totals.sum())).toPandas().sort_values("word")
+    words, times = listed["word"].to_numpy(np.int64), listed["count"].to_numpy(np.int64)
+    most = np.sort(np.argsort(-times, kind="stable")[:shared])
+    np.subtract.at(totals, shared + words[most] % (shape.ids - shared), times[most])
+    totals[shared:] += 1
+    totals[: len(most)] = times[most]
+    return counts, Vocabulary(words[most], words, np.log(times), np.log(np.maximum(totals, 1)))
+
+
+def _windows(texts: pa.Array, shape: Shape, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, their ids, the ids around each (``shape.ids`` beyond the text) and each text's bounds."""
+    words, bounds = _hashes(texts)
+    ids = vocabulary.ids(words)
     first, last = np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
     around = np.full((2 * shape.reach, len(ids)), shape.ids)
     places = np.arange(len(ids))
@@ -62,16 +162,40 @@ def _windows(texts: pa.Array, shape: Shape) -> tuple[np.ndarray, np.ndarray, np.
     return words, ids, around, bounds
 
 
-def _predict(around: np.ndarray, inputs: np.ndarray, outputs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden vectors and log-probabilities of every id."""
-    hidden = np.tanh(sum(inputs[row][ids] for row, ids in enumerate(around)))
+def _hidden(around: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    return np.tanh(sum(inputs[row].take(ids, axis=0) for row, ids in enumerate(around)))
+
+
+def _choices(ids: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
+    """The choices that lead to ``ids``: the predictions that make one, the outputs to choose from, the right ones."""
+    group, member = np.divmod(ids, shape.members)
+    yield slice(None), slice(0, shape.groups), group
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    bounds = np.searchsorted(group[order], np.arange(shape.groups + 1))
+    for number, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        if end > start:
+            first = shape.groups + number * shape.members
+            yield order[start:end], slice(first, first + shape.members), member[order[start:end]]
+
+
+def _log_chances(hidden: np.ndarray, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     logits = hidden @ outputs.T + offsets
     logits -= logits.max(axis=1, keepdims=True)
     logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return hidden, logits
+    return logits
+
+
+def _add_by_id(sums: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``sums`` that its id names."""
+    order = np.argsort(ids.astype(np.int16), kind="stable")
+    ordered = ids[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    sums[ordered[starts]] += np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
 
 
-def _learn(batches: Iterator[pa.RecordBatch], shape: Shape, values: np.ndarray, number: int) -> Iterator[pa.RecordBatch]:
+def _learn(
+    batches: Iterator[pa.RecordBatch], shape: Shape, vocabulary: Vocabulary, values: np.ndarray, number: int
+) -> Iterator[pa.RecordBatch]:
     """Gradient steps over the words of a task's documents that pass ``number`` predicts; gives the task's model and its word count."""
     values, seen = values.copy(), 0
     inputs, outputs, offsets = shape.parts(values)
@@ -80,22 +204,25 @@ def _learn(batches: Iterator[pa.RecordBatch], shape: Shape, values: np.ndarray,
     by_input, by_output, by_offset = shape.parts(gradient)
     for whole in batches:
         for batch in slices(whole, "text"):
-            words, ids, around, bounds = _windows(batch.column("text"), shape)
+            words, ids, around, bounds = _windows(batch.column("text"), shape, vocabulary)
             # The place in the text, not in the batch: batches may be cut differently in each pass.
             places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-            chosen = mixed(words + places.astype(np.uint64)) % np.uint64(shape.rounds) == number
+            chosen = mixed((words + places).view(np.uint64)) % np.uint64(shape.rounds) == number
             ids, around = ids[chosen], around[:, chosen]
-            for start in range(0, len(ids), 4 * shape.block):
-                part, near = ids[start : start + 4 * shape.block], around[:, start : start + 4 * shape.block]
-                hidden, error = _predict(near, inputs, outputs, offsets)
-                error = np.exp(error)
-                error[np.arange(len(part)), part] -= 1
-                error /= len(part)
-                back = (error @ outputs) * (1 - hidden**2)
+            for start in range(0, len(ids), shape.block):
+                part, near = ids[start : start + shape.block], around[:, start : start + shape.block]
+                hidden = _hidden(near, inputs)
+                back = np.zeros_like(hidden)
                 gradient[:] = 0
-                by_output[:], by_offset[:] = error.T @ hidden, error.sum(axis=0)
+                for which, among, right in _choices(part, shape):
+                    error = np.exp(_log_chances(hidden[which], outputs[among], offsets[among]))
+                    error[np.arange(len(right)), right] -= 1
+                    error /= len(part)
+                    by_output[among], by_offset[among] = error.T @ hidden[which], error.sum(axis=0)
+                    back[which] += error @ outputs[among]
+                back *= 1 - hidden**2
                 for row, context in enumerate(near):
-                    np.add.at(by_input[row], context, back)
+                    _add_by_id(by_input[row], context, back)
                 squares += gradient**2
                 values -= shape.rate * gradient / np.sqrt(squares)
                 seen += len(part)
@@ -103,17 +230,20 @@ def _learn(batches: Iterator[pa.RecordBatch], shape: Shape, values: np.ndarray,
         yield pa.RecordBatch.from_pydict({"words": pa.array([seen], pa.int64()), "model": pa.array([values.tolist()], pa.list_(pa.float32()))})
 
 
-def train(docs: DataFrame, shape: Shape = Shape(), text_column: str = "text") -> np.ndarray:
+def train(docs: DataFrame, shape: Shape = Shape(), text_column: str = "text") -> Model:
     """Train on all documents: each task learns from its own, then the models are averaged by word count.
 
     The averages are sums per model value over all tasks, so only one finished
-    model, whatever the number of documents, reaches the driver.
+    network, whatever the number of documents, reaches the driver. The word
+    counts grow with the corpus and stay in a stored table.
     """
     texts = docs.select(F.col(text_column).alias("text"))
+    counts, vocabulary = count_words(texts, shape)
     values = shape.start()
     for number in range(shape.rounds):
         learnt = texts.mapInArrow(
-            lambda batches, values=values, number=number: _learn(batches, shape, values, number), "words long, model array<float>"
+            lambda batches, values=values, number=number: _learn(batches, shape, vocabulary, values, number),
+            "words long, model array<float>",
         )
         summed = (
             learnt.select("words", F.posexplode("model").alias("place", "value"))
@@ -124,39 +254,66 @@ def train(docs: DataFrame, shape: Shape = Shape(), text_column: str = "text") ->
         if len(summed):
             values = values.copy()
             values[summed["place"].to_numpy()] = summed["value"].to_numpy(np.float32)
-    return values
+    return Model(shape, values, vocabulary, counts)
 
 
-def _score(batches: Iterator[pa.RecordBatch], shape: Shape, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], shape: Shape, vocabulary: Vocabulary, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums of log-probabilities, still without the log counts of the words in ``unlisted``."""
     inputs, outputs, offsets = shape.parts(values)
     for whole in batches:
         for batch in slices(whole, "text"):
-            _, ids, around, bounds = _windows(batch.column("text"), shape)
-            chances = np.empty(len(ids))
+            words, ids, around, bounds = _windows(batch.column("text"), shape, vocabulary)
+            place, listed = _find(vocabulary.listed, words)
+            chances = -vocabulary.log_totals[ids]
+            chances[listed] += vocabulary.log_counts[place[listed]]
             for start in range(0, len(ids), shape.block):
                 part = ids[start : start + shape.block]
-                _, logs = _predict(around[:, start : start + shape.block], inputs, outputs, offsets)
-                chances[start : start + shape.block] = logs[np.arange(len(part)), part]
+                hidden, found = _hidden(around[:, start : start + shape.block], inputs), chances[start : start + shape.block]
+                for which, among, right in _choices(part, shape):
+                    found[which] += _log_chances(hidden[which], outputs[among], offsets[among])[np.arange(len(right)), right]
             text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             totals = np.bincount(text, weights=chances, minlength=batch.num_rows)
-            columns = [batch.column("id"), pa.array(np.diff(bounds), pa.int64()), pa.array(totals.astype(float))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "log_likelihood"])
+            ends = np.append(0, np.cumsum(~listed))[bounds]
+            unlisted = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[~listed]))
+            columns = [batch.column("row"), batch.column("id"), pa.array(np.diff(bounds), pa.int64()), pa.array(totals.astype(float)), unlisted]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_words", "log_likelihood", "unlisted"])
 
 
-def pseudo_likelihood(
-    docs: DataFrame, values: np.ndarray, shape: Shape = Shape(), id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Sum and mean of the log-probabilities of every word of each document, each given its neighbours.
 
     Returns ``id_column``, ``n_words``, ``log_likelihood`` and
     ``mean_log_likelihood``, one row per input row, repeated rows and null ids
     included. Null texts and texts without words have a sum of 0 and a null
-    mean. Other columns are ignored, whatever their names.
+    mean. A word that the model was not trained on counts as seen once. Other
+    columns are ignored, whatever their names.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(
-        lambda batches: _score(batches, shape, values), f"id {id_type}, n_words long, log_likelihood double"
+    shape, vocabulary, values = model.shape, model.vocabulary, model.values
+    scored = stored(
+        rows.mapInArrow(
+            lambda batches: _score(batches, shape, vocabulary, values),
+            f"row long, id {id_type}, n_words long, log_likelihood double, unlisted array<long>",
+        ),
+        "word_chances",
+    )
+    # Listed words are too frequent to be joined evenly, and are not in ``unlisted``; the logarithm of one is 0.
+    counts = model.counts.filter(F.col("count") > 1).select("word", F.log("count").alias("log_count"))
+    unlisted = (
+        scored.select(F.col("row").alias("counted_row"), F.explode("unlisted").alias("word"))
+        .join(counts, "word")
+        .groupBy("counted_row")
+        .agg(F.sum("log_count").alias("log_counts"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
+    return (
+        scored.drop("unlisted")
+        .join(unlisted, F.col("row") == F.col("counted_row"), "left")
+        .select(
+            F.col("id").alias(id_column),
+            "n_words",
+            total.alias("log_likelihood"),
+            F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"),
+        )
     )
-    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return scored.select(F.col("id").alias(id_column), "n_words", "log_likelihood", mean.alias("mean_log_likelihood"))

@@ -224,13 +224,29 @@ def test_predictable_text_scores_higher(make_docs):
     assert min(found[n].mean_log_likelihood for n in range(40)) > max(found[n].mean_log_likelihood for n in range(40, 80))
 
 
-def test_training_learns_from_every_word():
+def test_training_learns_from_every_word(make_docs):
     shape = language_model.Shape()
-    batch = pa.RecordBatch.from_pydict({"text": [words(0, 3000), None, "a b c"]})
-    passes = [language_model._learn(iter([batch]), shape, shape.start(), number) for number in range(shape.rounds)]
+    texts = [words(0, 3000), None, "a b c"]
+    _, vocabulary = language_model.count_words(make_docs(texts).select("text"), shape)
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    passes = [language_model._learn(iter([batch]), shape, vocabulary, shape.start(), n) for n in range(shape.rounds)]
     assert sum(part.column("words")[0].as_py() for learnt in passes for part in learnt) == 3003
 
 
+@pytest.mark.parametrize("listed", [1_000_000, 2200])
+def test_every_distinct_word_has_a_chance_of_its_own(make_docs, listed):
+    frequent = [f"w{n}" for n in range(3000) for _ in range(1 + n % 4)]
+    model = language_model.train(make_docs(frequent), language_model.Shape(listed=listed))
+    found = rows_of(language_model.pseudo_likelihood(make_docs([f"w{n}" for n in range(3000)] + ["unseen"]), model))
+    chances = np.exp([found[n].log_likelihood for n in range(3001)])
+    assert 0.9 < chances[:3000].sum() < 1
+    # Words that share an id: four times as likely when they occur four times.
+    hashes = language_model._hashes(pa.array([f"w{n}" for n in range(3000)]))[0]
+    ids = model.vocabulary.ids(hashes)
+    once, often = next((a, b) for a in range(0, 3000, 4) for b in range(3, 3000, 4) if ids[a] == ids[b])
+    assert chances[often] == pytest.approx(4 * chances[once], rel=1e-4)
+
+
 def test_co_training_finds_held_out_bad_documents(spark, make_docs):
     random.seed(6)
     texts = [words(random.randrange(300), 40) + (" rubbish" if n % 3 == 0 else "") for n in range(600)]
