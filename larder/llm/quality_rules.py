@@ -87,31 +87,23 @@ def word_rules(text: Column) -> Column:
     )
 
 
-def _shared_chars(found: DataFrame, min_documents: int, max_host_share: float) -> DataFrame:
-    """Characters of each document that lie in lines above its host's limits."""
+def _shared_chars(found: DataFrame, min_documents: int) -> DataFrame:
+    """Characters of each document that lie in lines that its host's documents share."""
     lines = (
         found.select("id", "host", "text_hash", F.posexplode("lines").alias("position", "entry"))
         .select("id", "host", "text_hash", "position", "entry.line", "entry.chars")
         .filter(F.col("line").isNotNull())
     )
-    host_size = (
-        found.select(F.col("host").alias("sized_host"), "text_hash")
-        .distinct()
-        .groupBy("sized_host")
-        .agg(F.count(F.lit(1)).alias("host_documents"))
-    )
-    above = (
+    repeated = (
         lines.select("host", "line", "text_hash")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))
         .filter(F.col("documents") >= min_documents)
-        .join(host_size, F.col("host").eqNullSafe(F.col("sized_host")))
-        .filter(F.col("documents") > max_host_share * F.col("host_documents"))
         .select(F.col("host").alias("shared_host"), F.col("line").alias("shared_line"))
     )
     matches = F.col("host").eqNullSafe(F.col("shared_host")) & (F.col("line") == F.col("shared_line"))
-    shared = lines.join(above, matches).select("id", "text_hash", "position", "chars").distinct()
+    shared = lines.join(repeated, matches).select("id", "text_hash", "position", "chars").distinct()
     return shared.groupBy(F.col("id").alias("shared_id"), F.col("text_hash").alias("shared_hash")).agg(
         F.sum("chars").alias("shared_chars")
     )
@@ -120,7 +112,6 @@ def _shared_chars(found: DataFrame, min_documents: int, max_host_share: float) -
 def judge_quality(
     docs: DataFrame,
     min_documents: int = 10,
-    max_host_share: float = 0.1,
     min_remaining_share: float = 0.2,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -131,12 +122,12 @@ def judge_quality(
     A document fails the word rules (``base_failed``) with under 20 words, or
     with over 30% of its words in repeated windows of eight.
 
-    A line is above its host's limits when at least ``min_documents`` documents
-    of the host, and more than ``max_host_share`` of them, contain it (in lower
-    case, without surrounding spaces). Documents with the same text count once,
-    so copying a document does not condemn its lines. Without these lines a
-    document is ``depleted``, and not kept, when less than
-    ``min_remaining_share`` of its characters remain.
+    A line is shared when at least ``min_documents`` documents of the host
+    contain it (in lower case, without surrounding spaces), however large the
+    host is. Documents with the same text count once, so copying a document
+    does not condemn its lines. Without these lines a document is ``depleted``,
+    and not kept, when less than ``min_remaining_share`` of its characters
+    remain.
 
     One row per input row; repeated rows are judged alike. Null text has no
     words and fails the word rules; a null host is a host of its own. Other
@@ -158,7 +149,7 @@ def judge_quality(
         ),
         "quality_counts",
     )
-    shared = _shared_chars(found, min_documents, max_host_share)
+    shared = _shared_chars(found, min_documents)
     same = F.col("id").eqNullSafe(F.col("shared_id")) & (F.col("text_hash") == F.col("shared_hash"))
     depleted = F.col("chars") - F.coalesce("shared_chars", F.lit(0)) < min_remaining_share * F.col("chars")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

@@ -94,6 +94,13 @@ def test_documents_of_shared_lines_are_depleted_but_copies_are_not(make_docs):
     assert all(found[n].kept for n in range(40, 180))
 
 
+def test_shared_lines_count_on_large_hosts_too(make_docs):
+    shared = [f"{words(0, 25)}\n{n}" for n in range(40)]
+    clean = [words(2000 + 100 * n, 60) for n in range(800)]
+    found = rows_of(quality_rules.judge_quality(make_docs(shared + clean)))
+    assert [n for n in range(840) if not found[n].kept] == list(range(40))
+
+
 def test_near_duplicates_against_all_pairs(make_docs):
     random.seed(2)
     texts = []
