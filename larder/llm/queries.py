@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from larder.llm import (
     co_training,
     decontamination,
+    fingerprints,
     language_model,
     line_dedup,
     near_duplicates,
@@ -73,6 +74,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
 
 
+def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of documents whose fingerprints differ in at most two bits."""
+    return fingerprints.fingerprint_groups(table(spark, data_dir, "documents"), radius=2)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut and packed into sequences of at most 1024 tokens: one row per piece."""
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), Encoder(), capacity=1024, keep_ids=False)
