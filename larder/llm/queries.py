@@ -18,11 +18,12 @@ from larder.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    token_alignment,
     token_counts,
     training_order,
     url_filter,
 )
-from larder.llm.token_ids import Encoder
+from larder.llm.token_ids import Encoder, PieceEncoder
 
 URL_RULES = (
     url_filter.Rule("block", "net", "/"),
@@ -103,6 +104,12 @@ def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFram
     return token_counts.count_tokens_after_edits(docs, Encoder())
 
 
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document align."""
+    aligned = token_alignment.align_tokens(table(spark, data_dir, "documents"), Encoder(), PieceEncoder())
+    return aligned.drop("n_overlaps")
+
+
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each document is of good quality and not toxic, and whether it is kept."""
     good = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good")

@@ -1,4 +1,4 @@
-"""Byte-level BPE token ids, from the vocabulary file of an existing tokenizer."""
+"""Token ids from the vocabulary files of existing tokenizers: byte-level BPE and SentencePiece."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import sentencepiece
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,17 +37,52 @@ class Encoder:
         with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), "rb") as ranks:
             self.ranks = ranks.read()
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """Ids of the whole text; null text has none. ``<|endoftext|>`` in a text is its own token."""
+    def ids(self, text: str | None, special: bool = True) -> np.ndarray:
+        """Ids of the whole text; null text has none.
+
+        ``<|endoftext|>`` in a text is its own token, or plain text without ``special``.
+        """
         encoding, text, parts = _encoding(self.ranks), text or "", []
+        allowed = "all" if special else set()
         while len(text) >= 50_000 and (run := LONG_SPACE.search(text)):
             # The pattern takes a run as one piece, but leaves its last character to a word that follows.
             end = run.end() - (run.end() < len(text))
-            parts.append(encoding.encode_to_numpy(text[: run.start()], allowed_special="all"))
+            parts.append(encoding.encode_to_numpy(text[: run.start()], allowed_special=allowed, disallowed_special=()))
             parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
             text = text[end:]
-        last = encoding.encode_to_numpy(text, allowed_special="all")
+        last = encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
         return np.concatenate([*parts, last]) if parts else last
 
     def count(self, text: str) -> int:
         return len(self.ids(text))
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every id."""
+        encoding = _encoding(self.ranks)
+        return [encoding.decode_single_token_bytes(token) for token in range(encoding.n_vocab)]
+
+
+@lru_cache(maxsize=2)
+def _pieces(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+class PieceEncoder:
+    """Turns texts into ids of a SentencePiece model, which travels with the tasks as in ``Encoder``."""
+
+    def __init__(self, tokenizer_dir: str | None = None, file: str = "piece_bpe_32k.model"):
+        with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), "rb") as model:
+            self.model = model.read()
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """Ids of the whole text, with the space that the model puts before it; null text has none."""
+        return np.array(_pieces(self.model).encode(text or "", num_threads=1), np.uint32)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every id: its piece with a space for U+2581, or the one byte that it stands for."""
+        pieces = _pieces(self.model)
+        names = [pieces.id_to_piece(token) for token in range(pieces.get_piece_size())]
+        return [
+            bytes([int(name[1:-1], 16)]) if pieces.is_byte(token) else name.replace("\u2581", " ").encode()
+            for token, name in enumerate(names)
+        ]
