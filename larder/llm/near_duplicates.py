@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from larder.llm.storage import stored
 from larder.llm.word_hashes import BETWEEN_SPACES, mixed, slices, window_hashes, word_hashes
 
 MANTISSA_BITS = 10
+# Sets of fewer than twice as many shingles are compared whole, larger ones by samples of at least about this size.
+EXACT_SHINGLES = 512
+# Members of a star that one task compares with as many others.
+STAR_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -145,31 +150,96 @@ def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, matchin
     )
 
 
-def _left_over(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Candidate pairs of a bucket that still lie in different components.
+def _sampled(n_shingles: int) -> int:
+    """How many leading bits of a shingle's hash are zero in the sample that stands for a set of this size."""
+    return max((n_shingles // EXACT_SHINGLES).bit_length() - 1, 0)
 
-    In each bucket only the documents outside its largest component are paired
-    with the others, so a bucket full of copies of one text gives no pairs.
+
+def _samples(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles if they are few, else a sample of one or two thousand of them, chosen by hash."""
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            sets = list(_shingle_sets(batch.column("text"), matching.shingle))
+            # One bit more is kept than the set's own sample needs, for comparison with slightly smaller sets.
+            kept = [found[found >> np.uint64(64 - zeros) == 0] if (zeros := _sampled(len(found)) - 1) > 0 else found for found in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(map(len, sets), pa.int64()), pa.array([k.view(np.int64) for k in kept], pa.list_(pa.int64()))],
+                ["id", "n_shingles", "sample"],
+            )
+
+
+def _between_components(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    """Pairs of each star's members that seem near duplicates but lie in different components.
+
+    Where whole sets are compared, one pair for each document and component is
+    enough. Where samples are, all that may reach the similarity are given.
+    """
+    share = matching.similarity / 100
+    for batch in batches:
+        members, found = batch.column("members"), []
+        for start, end in zip(members.offsets[:-1].to_pylist(), members.offsets[1:].to_pylist(), strict=True):
+            star = members.values.slice(start, end - start)
+            ids, components, counts = (pc.struct_field(star, name).to_numpy() for name in ("id", "component", "n_shingles"))
+            samples = pc.struct_field(star, "sample")
+            hashes = pc.list_flatten(samples).to_numpy().view(np.uint64)
+            edges = np.concatenate([[0], np.cumsum(pc.list_value_length(samples).to_numpy())])
+            owner = np.repeat(np.arange(len(ids)), np.diff(edges))
+            values, codes = np.unique(hashes, return_inverse=True)
+            wanted = np.zeros(len(values), bool)
+            names, sizes = np.unique(components, return_counts=True)
+            inside = {}
+            for x in np.flatnonzero(components != names[np.argmax(sizes)]):
+                zeros = _sampled(int(counts[x]))
+                if zeros not in inside:
+                    used = np.flatnonzero(hashes >> np.uint64(64 - zeros) == 0) if zeros else np.arange(len(hashes))
+                    inside[zeros] = codes[used], owner[used], np.bincount(owner[used], minlength=len(ids))
+                of_level, owners, total = inside[zeros]
+                own = codes[edges[x] : edges[x + 1]]
+                wanted[own] = True
+                common = np.bincount(owners[wanted[of_level]], minlength=len(ids))
+                wanted[own] = False
+                least = share - (0.1 if zeros else 0)
+                near = common >= least * (total[x] + total - common) - 1e-9
+                near &= (components != components[x]) & (np.minimum(counts, counts[x]) >= share * np.maximum(counts, counts[x]))
+                near = np.flatnonzero(near)
+                if not zeros:
+                    near = near[np.unique(components[near], return_index=True)[1]]
+                found += [(min(ids[x], ids[y]), max(ids[x], ids[y])) for y in near]
+        first, second = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
+
+
+def _left_over(buckets: DataFrame, components: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """Pairs of documents that share a bucket and seem alike, but still lie in different components.
+
+    All documents that share a bucket with the same smallest id are its star.
+    The members of a star are compared inside a task by their shingles, so the
+    many pairs of a family that is only somewhat alike never become rows. A
+    large star is cut into blocks, and each task compares two of them.
     """
     labelled = buckets.join(components, F.col("id") == F.col("node"), "left").select(
-        "band", "key", "id", F.coalesce("component", "id").alias("component")
+        "band", "key", "hub", "id", F.coalesce("component", "id").alias("component")
     )
-    sizes = labelled.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("members"))
-    largest = (
-        sizes.groupBy("band", "key")
-        .agg(F.max(F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
-        .filter(F.col("components") > 1)
-        .select("band", "key", F.col("largest.component").alias("main"))
+    several = (
+        labelled.groupBy("band", "key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter(F.col("low") != F.col("high"))
     )
-    mixed_buckets = labelled.join(largest, ["band", "key"])
-    outside = mixed_buckets.filter(F.col("component") != F.col("main")).select(
-        "band", "key", F.col("id").alias("x"), F.col("component").alias("x_component")
+    stars = stored(labelled.join(several, ["band", "key"], "left_semi").select("hub", "id", "component").distinct(), "stars")
+    samples = texts.join(stars.select("id").distinct(), "id", "left_semi").mapInArrow(
+        lambda batches: _samples(batches, matching), "id long, n_shingles long, sample array<long>"
     )
-    others = mixed_buckets.select("band", "key", F.col("id").alias("y"), F.col("component").alias("y_component"))
+    blocks = stars.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / STAR_BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
     return (
-        outside.join(others, ["band", "key"])
-        .filter(F.col("x_component") != F.col("y_component"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        stars.join(blocks, "hub")
+        .select("hub", "id", "component", F.explode(pairs).alias("pair"))
+        .join(samples.dropDuplicates(["id"]), "id")
+        .groupBy("hub", "pair")
+        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "sample")).alias("members"))
+        .select("members")
+        .mapInArrow(lambda batches: _between_components(batches, matching), "a long, b long")
         .distinct()
     )
 
@@ -186,8 +256,9 @@ def near_duplicate_groups(
     1. Documents with equal shingle sets become one class.
     2. Classes that agree in a band of their signatures share a bucket. Each is
        compared with the bucket's smallest id, not with every member.
-    3. Pairs of a bucket that are still in different components are compared
-       too, so no link that joins two groups is lost.
+    3. Members of a bucket that are still in different components are compared
+       by their shingles too, so no link that joins two groups is lost. Only
+       pairs that seem near duplicates leave the task.
 
     Ids are whole numbers. Repeated rows give repeated, equal results; rows with
     a null id are left out. Null texts and texts without words have no shingles
@@ -221,7 +292,7 @@ def near_duplicate_groups(
     to_hub = buckets.filter(F.col("id") != F.col("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(_verified(to_hub, signatures, texts, matching), "near_duplicate_links")
     components = connected_components(links)
-    rest = stored(_left_over(buckets.select("band", "key", "id"), components), "candidates_between_groups")
+    rest = stored(_left_over(buckets, components, texts, matching), "candidates_between_groups")
     if not rest.isEmpty():
         components = connected_components(links.union(_verified(rest, signatures, texts, matching)))
 
