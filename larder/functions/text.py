@@ -27,6 +27,9 @@ WHITESPACE_CLASS = (
 # '1', '1.0', '-1', '0.5', '.5', '1e2'. NaN, infinities and currency text fail.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# The same with at most 200 digits on each side and an exponent of two digits, which always fits a double.
+USUAL_NUMBER_PATTERN = r"^[+-]?([0-9]{1,200}(\.[0-9]{0,200})?|\.[0-9]{1,200})([eE][+-]?[0-9]{1,2})?\z"
+
 # ISO day, optionally followed by one space and a time of day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
@@ -48,8 +51,10 @@ def parse_number(col: Column | str) -> Column:
     Null in, null out.
     """
     text = strip_whitespace(col)
-    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    # Only text that may be too large is read twice, for the comparison.
+    may_fit = text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf"))
+    return F.when(text.rlike(USUAL_NUMBER_PATTERN), number).when(may_fit, number)
 
 
 def parse_iso_date(col: Column | str) -> Column:

@@ -7,15 +7,21 @@ Statistician, 2018)::
     y(t) = g(t) * (1 + X(t) . beta) + noise
 
 ``g`` is piecewise linear with changepoints spread over the first 80% of the
-observations; slope changes carry a Laplace prior of scale 0.1. ``X`` holds
-Fourier terms of order 3 for the week and order 10 for the year (365.25 days),
-with a normal prior of scale 10. Time is scaled to 0..1 over the history and
-``y`` is divided by its largest absolute value.
+observations. ``X`` holds Fourier terms of order 3 for the week and order 10
+for the year (365.25 days). Time is scaled to 0..1 over the history and ``y`` is
+divided by its largest absolute value.
+
+The priors are stated per year: growth has a normal prior, slope changes a
+Laplace prior of scale 0.1, and the yearly terms a normal prior that narrows
+with their order. On a history shorter than a year all three narrow with its
+length, so a few weeks of sales can't claim fast growth or a yearly pattern,
+and the forecast stays near their mean. A long history outweighs the priors.
 
 The posterior mode is found by alternating two exact penalised least-squares
 steps (trend given seasonality, seasonality given trend) and a noise update;
-the Laplace prior enters through iteratively reweighted ridge weights. Each
-step cannot increase the objective, so the fit is stable without a step size.
+the Laplace prior enters through iteratively reweighted ridge weights. The
+noise is estimated from the residuals and the degrees of freedom that the fit
+leaves, so a short series isn't taken for a noise-free one.
 
 Prediction intervals simulate future slope changes at the historical rate and
 size plus Gaussian noise, and take the central quantiles.
@@ -36,8 +42,10 @@ WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
-TREND_PRIOR_SCALE = 5.0
-SEASONALITY_PRIOR_SCALE = 10.0
+LEVEL_PRIOR_SCALE = 5.0
+GROWTH_PRIOR_SCALE = 0.2
+WEEKLY_PRIOR_SCALE = 0.2
+YEARLY_PRIOR_SCALE = 0.1
 
 
 class FitError(ValueError):
@@ -50,10 +58,19 @@ def fourier_terms(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.concatenate([np.sin(angle), np.cos(angle)], axis=1)
 
 
-def seasonal_design(days: np.ndarray) -> np.ndarray:
-    return np.concatenate(
-        [fourier_terms(days, WEEK_DAYS, WEEKLY_ORDER), fourier_terms(days, YEAR_DAYS, YEARLY_ORDER)], axis=1
-    )
+def seasonal_design(days: np.ndarray, yearly: bool = True) -> np.ndarray:
+    weekly_terms = fourier_terms(days, WEEK_DAYS, WEEKLY_ORDER)
+    if not yearly:
+        return weekly_terms
+    return np.concatenate([weekly_terms, fourier_terms(days, YEAR_DAYS, YEARLY_ORDER)], axis=1)
+
+
+def seasonal_prior_scales(years: float, yearly: bool = True) -> np.ndarray:
+    """Prior scale of each column of ``seasonal_design``; ``years`` is the covered part of a year, at most 1."""
+    weekly_terms = np.full(2 * WEEKLY_ORDER, WEEKLY_PRIOR_SCALE)
+    if not yearly:
+        return weekly_terms
+    return np.concatenate([weekly_terms, np.tile(YEARLY_PRIOR_SCALE * years / np.arange(1, YEARLY_ORDER + 1), 2)])
 
 
 def changepoint_positions(t: np.ndarray, n_changepoints: int = N_CHANGEPOINTS) -> np.ndarray:
@@ -83,6 +100,7 @@ class SeasonalModel:
     theta: np.ndarray
     beta: np.ndarray
     sigma: float
+    yearly: bool = True
 
     def scaled_time(self, days: np.ndarray) -> np.ndarray:
         return (np.asarray(days, dtype=float) - self.day0) / self.span
@@ -91,7 +109,7 @@ class SeasonalModel:
         return trend_design(self.scaled_time(days), self.changepoints) @ self.theta
 
     def seasonal_factor(self, days: np.ndarray) -> np.ndarray:
-        return 1.0 + seasonal_design(np.asarray(days, dtype=float)) @ self.beta
+        return 1.0 + seasonal_design(np.asarray(days, dtype=float), self.yearly) @ self.beta
 
     def predict(self, days: np.ndarray) -> np.ndarray:
         """Expected demand on the given days (days since 1970-01-01)."""
@@ -124,17 +142,25 @@ class SeasonalModel:
         return lower, upper
 
 
+def penalised_fit(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
+    """Ridge coefficients and the degrees of freedom that they use."""
+    inner = x.T @ x
+    solved = np.linalg.solve(inner + penalty, np.column_stack([x.T @ y, inner]))
+    return solved[:, 0], float(np.trace(solved[:, 1:]))
+
+
 def fit_seasonal(
     days: np.ndarray,
     y: np.ndarray,
     changepoint_prior_scale: float = 0.1,
+    yearly: bool = True,
     iterations: int = 60,
     tol: float = 1e-9,
 ) -> SeasonalModel:
     """Posterior-mode fit of the seasonal model to one series.
 
     ``days`` are days since 1970-01-01 (any order); ``y`` the demand on them.
-    Raises ``FitError`` when the series is too short or the fit is not finite.
+    Without ``yearly`` only the week is seasonal. Raises ``FitError`` when the series is too short or the fit is not finite.
     """
     order = np.argsort(days, kind="stable")
     days = np.asarray(days, dtype=float)[order]
@@ -149,7 +175,7 @@ def fit_seasonal(
 
     cps = changepoint_positions(t)
     a = trend_design(t, cps)
-    x = seasonal_design(days)
+    x = seasonal_design(days, yearly)
     n_trend, n_season = a.shape[1], x.shape[1]
 
     theta = np.linalg.lstsq(a[:, :2], ys, rcond=None)[0]
@@ -157,22 +183,23 @@ def fit_seasonal(
     beta = np.zeros(n_season)
     sigma2 = max(float(np.mean((ys - a @ theta) ** 2)), 1e-6)
     sigma_floor2 = 1e-8
-    ridge_beta = np.full(n_season, 1.0 / SEASONALITY_PRIOR_SCALE**2)
+    years = min(span / YEAR_DAYS, 1.0)
+    ridge_beta = np.diag(1.0 / seasonal_prior_scales(years, yearly) ** 2)
+    ridge_line = [1.0 / LEVEL_PRIOR_SCALE**2, 1.0 / (GROWTH_PRIOR_SCALE * years) ** 2]
     previous = np.inf
     for _ in range(iterations):
         # Trend given seasonality: ridge on (m, k), reweighted ridge (L1) on slope changes.
         s = 1.0 + x @ beta
         a_s = a * s[:, None]
-        l1_weights = 1.0 / (changepoint_prior_scale * (np.abs(theta[2:]) + 1e-4))
-        penalty = np.concatenate([np.full(2, 1.0 / TREND_PRIOR_SCALE**2), l1_weights])
-        theta = np.linalg.solve(a_s.T @ a_s + sigma2 * np.diag(penalty), a_s.T @ ys)
+        l1_weights = 1.0 / (changepoint_prior_scale * years * (np.abs(theta[2:]) + 1e-4))
+        theta, used = penalised_fit(a_s, ys, sigma2 * np.diag(np.concatenate([ridge_line, l1_weights])))
         # Seasonality given trend: ridge regression of the remainder on g(t) * X(t).
         g = a @ theta
         x_g = x * g[:, None]
-        beta = np.linalg.solve(x_g.T @ x_g + sigma2 * np.diag(ridge_beta), x_g.T @ (ys - g))
+        beta, used_by_seasons = penalised_fit(x_g, ys - g, sigma2 * ridge_beta)
         resid = ys - g * (1.0 + x @ beta)
         rss = float(resid @ resid)
-        sigma2 = max(rss / len(ys), sigma_floor2)
+        sigma2 = max(rss / max(len(ys) - used - used_by_seasons, 1.0), sigma_floor2)
         objective = 0.5 * rss / sigma2 + 0.5 * len(ys) * np.log(sigma2)
         if abs(previous - objective) <= tol * max(1.0, abs(objective)):
             break
@@ -186,6 +213,7 @@ def fit_seasonal(
         theta=theta,
         beta=beta,
         sigma=float(np.sqrt(sigma2)),
+        yearly=yearly,
     )
     if not (np.all(np.isfinite(theta)) and np.all(np.isfinite(beta)) and np.isfinite(model.sigma)):
         raise FitError("fit did not converge to finite values")

@@ -33,3 +33,25 @@ def test_fit_ignores_input_order():
     a = fit_seasonal(DAYS[:200], SIGNAL[:200]).predict(DAYS[200:207])
     b = fit_seasonal(DAYS[:200][order], SIGNAL[:200][order]).predict(DAYS[200:207])
     assert np.allclose(a, b)
+
+
+@pytest.mark.parametrize("length", [20, 40, 100])
+def test_short_histories_are_forecast_no_worse_than_by_their_mean(length):
+    """Slow sellers around a steady mean, invented here; the error is that of the coming week's total."""
+    rng = np.random.default_rng(length)
+    model_error = mean_error = 0.0
+    for series in range(60):
+        days = 19000.0 + 31 * series + np.cumsum(rng.integers(1, 4, length))
+        y = 1.0 + rng.poisson(rng.uniform(0.2, 8.0), length)
+        week = days[-1] + np.arange(1, 8)
+        expected = 7 * (1.0 + rng.poisson(y.mean() - 1, 2000).mean())
+        model_error += abs(np.maximum(fit_seasonal(days, y).predict(week), 0.0).sum() - expected)
+        mean_error += 7 * np.sqrt(y.var() / length)
+    assert model_error < 2 * mean_error
+
+
+def test_without_yearly_terms_only_the_week_repeats():
+    days = 19000.0 + np.arange(730)
+    model = fit_seasonal(days, 20 + 5 * np.sin(2 * np.pi * days / 7), yearly=False)
+    assert len(model.beta) == 6
+    assert np.allclose(model.seasonal_factor(days[:7]), model.seasonal_factor(days[:7] + 70))
