@@ -523,10 +523,10 @@ def overall_mape(evaluation: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def zero_filled(daily: DataFrame) -> DataFrame:
-    """The daily series with 0 for every day without a sale between a SKU's first and last sale."""
+def zero_filled(daily: DataFrame, last_date: dt.date | None = None) -> DataFrame:
+    """The daily series with 0 for every day without a sale between a SKU's first and last sale, or up to ``last_date``."""
     following = F.lead("ds").over(Window.partitionBy("sku").orderBy("ds"))
-    until = F.coalesce(F.date_sub("following", 1), F.col("ds"))
+    until = F.coalesce(F.date_sub("following", 1), F.lit(last_date) if last_date else F.col("ds"))
     spread = daily.withColumn("following", following).select(
         "sku", "y", F.posexplode(F.sequence("ds", until)).alias("gap", "ds")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.config import RunConfig
 from larder.functions import ISO_DATE
-from larder.operators import analytics, approximate, cleaning, forecasting, replenishment, stock
+from larder.operators import analytics, approximate, cleaning, forecasting, reconciliation, replenishment, service_level, stock
 from larder.plans import intake, runs
 from larder.session import cut_lineage, run_dir
 from larder.sources import workbooks
@@ -364,6 +364,25 @@ def ingredient_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.ingredient_forecast_daily(fc.forecast, _recipes(spark, data_dir))
 
 
+def reconciled_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG, weeks: int = 4
+) -> DataFrame:
+    """Daily forecasts for SKUs, categories and the chain that add up.
+
+    Each level's error over the last ``weeks`` weeks, before and after
+    reconciling, is written as ``level_errors`` (CSV).
+    """
+    series = cut_lineage(reconciliation.sales_series(cut_lineage(reconciliation.sku_day_categories(_sales(spark, data_dir)))))
+    last = forecasting.last_sale_date(series)
+    cutoffs = [last - dt.timedelta(days=config.horizon * week) for week in range(weeks + 1)]
+    base = reconciliation.base_forecasts(series, cutoffs, config)
+    out = output_dir or run_dir(spark, "reconciled_forecast")
+    forecasts = stored_table(reconciliation.reconciled_forecasts(base), os.path.join(out, "forecasts"))
+    past = forecasts.filter(F.col("cutoff") < F.lit(last))
+    write_csv(reconciliation.level_errors(past, series), os.path.join(out, "level_errors"))
+    return forecasts.filter(F.col("cutoff") == F.lit(last)).select("level", "name", "ds", "base_yhat", "yhat")
+
+
 # --- Purchase orders ---------------------------------------------------------------
 
 
@@ -447,6 +466,26 @@ def stock_aware_purchase_order(
     return order
 
 
+def service_level_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG, share: float = 0.95
+) -> DataFrame:
+    """Orders that suffice for ``share`` of the weeks: the coming one, and the past half year's as they would have been.
+
+    Written beside the table: the coming week's order as ``coming_order`` and
+    the share of past rows covered, with that of the flat buffer, as
+    ``coverage`` (both CSV).
+    """
+    daily = cut_lineage(_daily(spark, data_dir))
+    last = forecasting.last_sale_date(daily)
+    orders = service_level.service_level_order(daily, _recipes(spark, data_dir), last, share, buffer=config.safety_buffer)
+    out = output_dir or run_dir(spark, "service_level_order")
+    orders = stored_table(orders, os.path.join(out, "orders"))
+    coming = orders.filter(F.col("covered").isNull()).select("ingredient", "week_start", "expected_grams", "order_grams")
+    write_csv(coming.orderBy(F.desc("order_grams"), "ingredient"), os.path.join(out, "coming_order"))
+    write_csv(service_level.coverage(orders, config.safety_buffer), os.path.join(out, "coverage"))
+    return orders
+
+
 def recipe_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingredients printed on a SKU's tickets that its recipe lacks or gives no weight."""
     # The counts are read twice (per SKU and per ingredient); storing them keeps that to one scan.

@@ -1,6 +1,7 @@
 """The seasonal model: recovery of a known signal and coverage of its intervals."""
 
 import numpy as np
+import pytest
 
 from larder.operators.model import fit_seasonal
 
