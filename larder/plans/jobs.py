@@ -171,11 +171,11 @@ def clean_recipe_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_recipe_keys(read_recipe_lines(spark, data_dir))
 
 
-def clean_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_recipes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean recipe lines; the filled-weight and distinct-SKU counts are written as ``recipe_audit`` (CSV)."""
     raw = read_recipe_lines(spark, data_dir)
     counts = cleaning.recipe_audit_counts(raw).select("filled_weights", "recipe_skus")
-    write_csv(counts, os.path.join(run_dir(spark, "clean_recipes"), "recipe_audit"))
+    write_csv(counts, os.path.join(output_dir or run_dir(spark, "clean_recipes"), "recipe_audit"))
     return cleaning.clean_recipes(raw)
 
 
@@ -266,7 +266,8 @@ def route_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.sku_lifecycle(_daily(spark, data_dir), CONFIG.horizon, CONFIG.min_history)
+    # The last date and the spans both read the series; storing it keeps that to one scan.
+    return forecasting.sku_lifecycle(cut_lineage(_daily(spark, data_dir)), CONFIG.horizon, CONFIG.min_history)
 
 
 def mean_fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,10 +303,12 @@ def backtest_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast_run(spark, data_dir).scores
 
 
-def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
+) -> DataFrame:
     """Forecast every SKU; evaluation and weekly totals are written alongside."""
-    fc = _forecast_run(spark, data_dir)
-    out = run_dir(spark, "forecast_demand")
+    fc = _forecast_run(spark, data_dir, config)
+    out = output_dir or run_dir(spark, "forecast_demand")
     write_csv(fc.evaluation, os.path.join(out, "model_evaluation"))
     write_csv(fc.weekly, os.path.join(out, "weekly_forecast"))
     return fc.forecast
@@ -525,14 +528,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan_workbooks_listing_unreadable(
-    spark: SparkSession, data_dir: str, job: str, columns: list[str], prefix: str
+    spark: SparkSession, data_dir: str, out: str, columns: list[str], prefix: str
 ) -> DataFrame:
     """Decode the matching workbooks once, list unreadable files apart, return the readable rows.
 
     The decoded rows are stored first, so the Python decoding runs once for
     both outputs; ``unreadable_files`` (path, error) is written beside them.
     """
-    out = run_dir(spark, job)
     decoded_path = os.path.join(out, "decoded")
     write_table(workbooks.decode_workbooks(read_workbook_files(spark, data_dir), columns, prefix), decoded_path)
     decoded = spark.read.parquet(decoded_path)
@@ -540,16 +542,14 @@ def _scan_workbooks_listing_unreadable(
     return decoded.filter(F.col("error").isNull()).drop("error")
 
 
-def scan_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scan_workbooks_listing_unreadable(
-        spark, data_dir, "scan_sales_workbooks", workbooks.SALES_WORKBOOK_COLUMNS, workbooks.SALES_PREFIX
-    )
+def scan_sales_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    out = output_dir or run_dir(spark, "scan_sales_workbooks")
+    return _scan_workbooks_listing_unreadable(spark, data_dir, out, workbooks.SALES_WORKBOOK_COLUMNS, workbooks.SALES_PREFIX)
 
 
-def scan_recipe_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scan_workbooks_listing_unreadable(
-        spark, data_dir, "scan_recipe_workbook", workbooks.RECIPE_WORKBOOK_COLUMNS, workbooks.RECIPE_PREFIX
-    )
+def scan_recipe_workbook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    out = output_dir or run_dir(spark, "scan_recipe_workbook")
+    return _scan_workbooks_listing_unreadable(spark, data_dir, out, workbooks.RECIPE_WORKBOOK_COLUMNS, workbooks.RECIPE_PREFIX)
 
 
 def ingest_sales_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -571,6 +571,18 @@ def replenishment_run_from_workbooks(
     )
 
 
+def run_from_workbook_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
+) -> DataFrame:
+    """The whole project on a folder of spreadsheet files: reports and clean tables in ``output_dir``, one row per file back.
+
+    Unlike the other jobs, this one reads no tables: ``data_dir`` is the folder
+    that holds ``exports/sales`` and ``exports/recipes``.
+    """
+    files = workbooks.read_workbook_folder(spark, data_dir)
+    return intake.run_from_workbook_files(files, output_dir or run_dir(spark, "run_from_workbook_folder"), config)
+
+
 # --- Live feed ----------------------------------------------------------------------
 
 
