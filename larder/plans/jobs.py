@@ -19,7 +19,19 @@ from pyspark.sql import functions as F
 
 from larder.config import RunConfig
 from larder.functions import ISO_DATE
-from larder.operators import analytics, approximate, cleaning, forecasting, reconciliation, replenishment, service_level, stock
+from larder.operators import (
+    analytics,
+    approximate,
+    baskets,
+    cleaning,
+    cube,
+    forecasting,
+    reconciliation,
+    replenishment,
+    service_level,
+    shifts,
+    stock,
+)
 from larder.plans import intake, runs
 from larder.session import cut_lineage, run_dir
 from larder.sources import workbooks
@@ -254,6 +266,14 @@ def approx_distinct_skus_per_day(spark: SparkSession, data_dir: str) -> DataFram
     return approximate.approx_distinct_skus_per_day(_sales(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.sales_cube(_sales(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    return baskets.products_bought_together(_sales(spark, data_dir), min_share)
+
+
 # --- Forecasting -----------------------------------------------------------------
 
 
@@ -367,6 +387,13 @@ def ingredient_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.ingredient_forecast_daily(fc.forecast, _recipes(spark, data_dir))
 
 
+def demand_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a SKU's share of sales rose or fell for good."""
+    daily = cut_lineage(_daily(spark, data_dir))
+    routes = forecasting.route_series(daily, CONFIG.min_history)
+    return shifts.demand_shifts(daily, routes, forecasting.last_sale_date(daily))
+
+
 def reconciled_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG, weeks: int = 4
 ) -> DataFrame:

@@ -15,7 +15,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = df[c]
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            df[c] = s.astype("datetime64[us]").astype(str)
+            df[c] = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
         elif df[c].dtype == object:
             df[c] = df[c].map(_plain)
     return df
