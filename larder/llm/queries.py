@@ -32,8 +32,9 @@ URL_RULES = (
     url_filter.Rule("allow", "org", "/fr/"),
 )
 # Personal data that is replaced before training: e-mail addresses and international phone numbers.
+# The name in an address has at most 64 characters, which also keeps the search fast in long unbroken text.
 PERSONAL_DATA = (
-    (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "<email>"),
+    (r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "<email>"),
     (r"\+[0-9][0-9 ().-]{6,}[0-9]", "<phone>"),
 )
 

@@ -129,15 +129,16 @@ class Aligner:
         whole = b" " + (text or "").encode(errors="replace")
         if len(whole) > 1:
             ids = self.first.ids(f" {text}", special=False), self.second.ids(text)
-            if self.a.joined(ids[0]) == whole == self.b.joined(ids[1]):
+            # Tokens of the first kind are cut from the bytes themselves, so only the second can change any.
+            if self.a.lengths[ids[0]].sum() == len(whole) and self.b.joined(ids[1]) == whole:
                 return ids
         return np.empty(0, np.uint32), np.empty(0, np.uint32)
 
     def group_text(self, a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray) -> bytes:
         """The groups' ids as ``a1,a2|b1;a3|b2,b3``."""
-        parts = []
+        parts, width = [], max(self.a.digits.shape[1], self.b.digits.shape[1])
         for vocabulary, ids, groups, last in ((self.a, a, a_groups, b"|"), (self.b, b, b_groups, b";")):
-            digits = np.zeros((len(ids), 12), np.uint8)
+            digits = np.zeros((len(ids), width), np.uint8)
             digits[:, : vocabulary.digits.shape[1]] = vocabulary.digits[ids]
             closes = np.append(np.diff(groups) != 0, True)
             digits[np.arange(len(ids)), vocabulary.n_digits[ids]] = np.where(closes, last[0], ord(","))
@@ -149,8 +150,13 @@ class Aligner:
     def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The byte where each token ends, and the number of the group it lies in."""
         a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        common = a_ends[np.isin(a_ends, b_ends, assume_unique=True)]
-        return a_ends, b_ends, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        if not len(a):
+            return a_ends, b_ends, a_ends, b_ends
+        met = np.searchsorted(b_ends, a_ends)
+        a_closes = b_ends[met] == a_ends
+        b_closes = np.zeros(len(b), bool)
+        b_closes[met[a_closes]] = True
+        return a_ends, b_ends, np.cumsum(a_closes) - a_closes, np.cumsum(b_closes) - b_closes
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], first: Encoder, second: PieceEncoder) -> Iterator[pa.RecordBatch]:
