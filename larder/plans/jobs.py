@@ -31,6 +31,7 @@ from larder.operators import (
     service_level,
     shifts,
     stock,
+    tuning,
 )
 from larder.plans import intake, runs
 from larder.session import cut_lineage, run_dir
@@ -387,6 +388,23 @@ def ingredient_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.ingredient_forecast_daily(fc.forecast, _recipes(spark, data_dir))
 
 
+def tune_seasonal_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: RunConfig = CONFIG,
+    settings: tuple[tuning.Setting, ...] = tuning.SETTINGS,
+) -> DataFrame:
+    """The seasonal model's settings compared on past weeks; the coming week under the best is written as ``weekly_forecast`` (CSV)."""
+    daily = cut_lineage(_daily(spark, data_dir))
+    last = forecasting.last_sale_date(daily)
+    trials = cut_lineage(tuning.setting_trials(daily, last, settings, config))
+    out = output_dir or run_dir(spark, "tune_seasonal_model")
+    compared = stored_table(tuning.compared_settings(trials, last, settings), os.path.join(out, "settings"))
+    write_csv(tuning.coming_week(trials, compared, last), os.path.join(out, "weekly_forecast"))
+    return compared
+
+
 def demand_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a SKU's share of sales rose or fell for good."""
     daily = cut_lineage(_daily(spark, data_dir))
