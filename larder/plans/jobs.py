@@ -26,6 +26,7 @@ from larder.operators import (
     cleaning,
     cube,
     forecasting,
+    lost_skus,
     reconciliation,
     replenishment,
     service_level,
@@ -38,7 +39,7 @@ from larder.session import cut_lineage, run_dir
 from larder.sources import workbooks
 from larder.sources.sinks import stored_table, write_csv, write_table
 from larder.sources.tables import read_order_lines, read_recipe_lines, read_table, read_workbook_files, table_path
-from larder.streaming import feeds
+from larder.streaming import alerts, feeds
 from larder.streaming.store import KeyedTable
 
 CONFIG = RunConfig()
@@ -541,6 +542,38 @@ def recipe_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.recipe_gap_report(printed, _recipes(spark, data_dir))
 
 
+def missed_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredients that run out in the coming week, and the sales lost if just that one is not delivered."""
+    # One scan gives the daily series and the prices.
+    per_day = cut_lineage(
+        _sales(spark, data_dir)
+        .filter(F.col("sku").isNotNull())
+        .groupBy("sku", F.col("order_date").alias("ds"))
+        .agg(F.sum("quantity").alias("y"), F.sum("total_price").alias("revenue"))
+    )
+    prices = per_day.groupBy("sku").agg((F.sum("revenue") / F.sum("y")).alias("revenue_per_unit"))
+    recipes = _recipes(spark, data_dir)
+    fc = runs.run_forecast(per_day.select("sku", "ds", "y"), CONFIG, daily_stored=True, backtest=False)
+    run_out = stock.run_out_days(
+        replenishment.ingredient_forecast_daily(fc.forecast, recipes), read_table(spark, data_dir, "stock_on_hand"), fc.window
+    )
+    return stock.missed_delivery_impact(fc.forecast, recipes, prices, cut_lineage(run_out))
+
+
+def recover_lost_skus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lines whose SKU is missing or padded, with the SKU found for them.
+
+    The daily demand per SKU with these lines under their found SKUs is written as ``daily_demand``.
+    """
+    lines = lost_skus.lines_with_till_sku(read_order_lines(spark, data_dir))
+    units = cut_lineage(lost_skus.product_day_units(lines))
+    usual = lost_skus.product_skus(units)
+    out = output_dir or run_dir(spark, "recover_lost_skus")
+    write_table(lost_skus.recovered_daily_demand(units, usual), os.path.join(out, "daily_demand"))
+    found = lost_skus.with_found_sku(lines, usual)
+    return found.select("line_id", "order_date", "quantity", F.col("sku").alias("current_sku"), "found_sku")
+
+
 def order_vs_recent_usage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = CONFIG
 ) -> DataFrame:
@@ -650,6 +683,13 @@ def streaming_clean_sales(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.parquet(clean_dir).drop("batch")
 
 
+def streaming_stock_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingredients of which sales since a stock count have used up nine tenths, as the live feed shows it."""
+    levels = stock.stock_levels(read_table(spark, data_dir, "stock_on_hand"))
+    out = output_dir or run_dir(spark, "streaming_stock_alerts")
+    return alerts.run_stock_alert_stream(_feed(spark, data_dir), _recipes(spark, data_dir), levels, out).current()
+
+
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.late_lines(_sales(spark, data_dir))
 

@@ -74,3 +74,29 @@ def test_recipe_gaps(spark):
         ("a", "Feta", 2, 3.0, "no_ingredient"),
         ("b", "Basil", 1, 1.0, "no_recipe"),
     ]
+
+
+def test_stock_levels_take_each_stores_latest_count(spark):
+    got = {tuple(row) for row in stock.stock_levels(_counts(spark)).collect()}
+    assert got == {
+        ("Basil", MONDAY, TUESDAY, 600),
+        ("Basil", TUESDAY, None, 700),
+        ("Olive Oil", MONDAY, None, 50),
+    }
+
+
+def test_missed_delivery(spark):
+    forecast = spark.createDataFrame(
+        [("a", MONDAY, 4.0), ("a", TUESDAY, 5.0), ("b", TUESDAY, 2.0), ("c", TUESDAY, 9.0)], "sku string, ds date, yhat double"
+    )
+    recipes = spark.createDataFrame(
+        [("a", "Basil", 60.0), ("a", "Basil", 40.0), ("b", "Basil", 100.0), ("c", "Basil", 0.0), ("c", "Olive Oil", 1.0), ("b", "Egg", 9.0)],
+        "sku string, ingredient string, grams double",
+    )
+    prices = spark.createDataFrame([("a", 10.0), ("b", 20.0), ("c", 30.0)], "sku string, revenue_per_unit double")
+    window = spark.createDataFrame([(MONDAY, dt.date(2025, 1, 5))], "period_start date, period_end date")
+    use = replenishment.ingredient_forecast_daily(forecast, recipes)
+    run_out = stock.run_out_days(use, _counts(spark), window)
+    got = [tuple(row) for row in stock.missed_delivery_impact(forecast, recipes, prices, run_out).collect()]
+    # 400 g of 700 g are used on Monday, 1,100 g by Tuesday; the olive oil suffices, and no egg was ever counted.
+    assert got == [("Basil", 700, TUESDAY, 2, 7.0, 90.0)]
