@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +27,16 @@ def small_side(df: DataFrame, name: str, most_rows: int = 100_000) -> DataFrame:
     """``df``, stored, for a join with a large table: broadcast up to ``most_rows`` narrow rows, else shuffled."""
     table = stored(df, name)
     return F.broadcast(table) if table.count() <= most_rows else table
+
+
+def write_bytes(path: str, data: bytes) -> None:
+    """Write a plain file from a task, under its name only once complete, so a lost or repeated task does no harm.
+
+    ``path`` is a path or address of any file system that pyarrow can open.
+    """
+    files, place = fs.FileSystem.from_uri(path)
+    unfinished = f"{place}.{uuid.uuid4().hex}"
+    files.create_dir(place.rpartition("/")[0], recursive=True)
+    with files.open_output_stream(unfinished) as out:
+        out.write(data)
+    files.move(unfinished, place)

@@ -56,6 +56,11 @@ class Encoder:
     def count(self, text: str) -> int:
         return len(self.ids(text))
 
+    @property
+    def id_type(self) -> str:
+        """The smallest little-endian unsigned type that holds every id."""
+        return "<u2" if _encoding(self.ranks).n_vocab <= 1 << 16 else "<u4"
+
     def token_bytes(self) -> list[bytes]:
         """The bytes of every id."""
         encoding = _encoding(self.ranks)

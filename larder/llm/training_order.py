@@ -6,13 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.storage import small_side, stored
+from larder.llm.storage import small_side, stored, write_bytes
 from larder.llm.token_ids import Encoder
 from larder.llm.word_hashes import mixed, slices
+from larder.session import run_dir
 
 ROUNDS = 4
 PARTS = "array<struct<doc_id:long,start:long,length:long>>"
@@ -45,7 +47,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int)
     names = ["task", "rank", "ids", "parts"]
 
     def row() -> tuple:
-        ids = np.concatenate(tokens).astype("<u2")
+        ids = np.concatenate(tokens).astype(encoder.id_type)
         return task, rank, np.pad(ids, (0, length - len(ids))).tobytes(), parts
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -79,11 +81,13 @@ def _slots(batches: Iterator[pa.RecordBatch], size: int, key: int) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("ids"), batch.column("parts")], ["slot", "ids", "parts"])
 
 
-def _shards(batches: Iterator[pa.RecordBatch], per_shard: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Consecutive slots joined into shards; holds one shard at a time."""
+def _shards(batches: Iterator[pa.RecordBatch], per_shard: int, folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Consecutive slots written as one file a shard; holds one shard at a time."""
 
     def shard() -> pa.RecordBatch:
-        values = [[current], [current * per_shard], [len(data)], [b"".join(data)], [parts]]
+        path = f"{folder}/shard-{current:012d}.bin"
+        write_bytes(path, b"".join(data))
+        values = [[current], [current * per_shard], [len(data)], [len(data[0])], [path], [parts]]
         return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
     current, data, parts = None, [], []
@@ -111,14 +115,15 @@ def training_shards(
     """All documents as fixed-length token sequences in the order in which training reads them.
 
     Sequence number n goes to slot ``permuted(n)``. Shard s holds the slots from
-    ``s * sequences_per_shard`` on, two bytes a token, little-endian, each
-    sequence ``2 * sequence_length`` bytes after the one before it. A reader
-    that stopped at a slot therefore finds the next by arithmetic alone; see
-    ``read_from``. Another ``key`` gives another order.
-
-    Returns ``shard_id``, ``first_slot``, ``n_sequences``, ``data`` and
-    ``parts``: for each sequence the documents in it, as (doc_id, start in the
-    document's tokens, length). Each document ends with a 0; the last sequence
+    ``s * sequences_per_shard`` on, as a plain file of token ids in a new folder
+    under the cluster's shared folder. Ids take two bytes each, little-endian,
+    or four if the vocabulary needs them, and every sequence takes ``stride``
+    bytes. A reader that stopped at a slot therefore finds the next by
+    arithmetic alone; see ``read_sequences``. Another ``key`` gives another order.
+
+    Returns the stored index of the files: ``shard_id``, ``first_slot``,
+    ``n_sequences``, ``stride``, ``path`` and ``parts``, for each sequence the
+    documents in it, as (doc_id, start in the document's tokens, length). Each document ends with a 0; the last sequence
     of each task is padded with zeros. Null or empty text is the closing 0.
     Repeated rows are written each on their own; an empty table gives no
     shards. Other columns are ignored, whatever their names.
@@ -136,34 +141,38 @@ def training_shards(
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("task", F.coalesce(F.sum("sequences").over(earlier), F.lit(0)).alias("first"))
     size = sequences.count()
+    folder = run_dir(docs.sparkSession, "training_shards")
     schema = pa.schema(
         [
             ("shard_id", pa.int64()),
             ("first_slot", pa.int64()),
             ("n_sequences", pa.int64()),
-            ("data", pa.binary()),
+            ("stride", pa.int64()),
+            ("path", pa.string()),
             ("parts", pa.list_(pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])))),
         ]
     )
-    return (
+    shards = (
         sequences.join(small_side(first, "sequence_offsets"), "task")
         .select((F.col("first") + F.col("rank")).alias("number"), "ids", "parts")
         .mapInArrow(lambda batches: _slots(batches, size, key), f"slot long, ids binary, parts {PARTS}")
         .repartitionByRange(F.floor(F.col("slot") / sequences_per_shard))
         .sortWithinPartitions("slot")
         .mapInArrow(
-            lambda batches: _shards(batches, sequences_per_shard, schema),
-            f"shard_id long, first_slot long, n_sequences long, data binary, parts array<{PARTS}>",
+            lambda batches: _shards(batches, sequences_per_shard, folder, schema),
+            f"shard_id long, first_slot long, n_sequences long, stride long, path string, parts array<{PARTS}>",
         )
     )
-
-
-def read_from(shards: DataFrame, slot: int, sequence_length: int = 1024) -> DataFrame:
-    """The shards still to be read from ``slot`` on, without the bytes of earlier sequences."""
-    skipped = F.greatest(F.lit(slot) - F.col("first_slot"), F.lit(0))
-    left = shards.filter(F.col("first_slot") + F.col("n_sequences") > slot)
-    return left.select(
-        "shard_id",
-        (F.col("first_slot") + skipped).alias("first_slot"),
-        F.expr("data").substr((skipped * 2 * sequence_length + 1).cast("int"), F.octet_length("data")).alias("data"),
-    ).orderBy("shard_id")
+    return stored(shards, "training_shard_index")
+
+
+def read_sequences(shards: DataFrame, slot: int = 0, sequence_length: int = 1024) -> Iterator[np.ndarray]:
+    """The token sequences from ``slot`` on, in training order; opens one file at a time and skips to the slot."""
+    left = shards.filter(F.col("first_slot") + F.col("n_sequences") > slot).orderBy("shard_id")
+    for shard in left.select("first_slot", "n_sequences", "stride", "path").toLocalIterator():
+        files, place = fs.FileSystem.from_uri(shard.path)
+        skipped = max(slot - shard.first_slot, 0)
+        with files.open_input_file(place) as data:
+            data.seek(skipped * shard.stride)
+            for _ in range(shard.n_sequences - skipped):
+                yield np.frombuffer(data.read(shard.stride), f"<u{shard.stride // sequence_length}")
