@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.storage import stored
 from larder.llm.word_hashes import LETTERS_AND_DIGITS, slices, word_hashes
 
 SPAN = "struct<item_id:string,item_start:int,start:int,length:int>"
@@ -100,7 +101,7 @@ def _spans(batches: Iterator[pa.RecordBatch], items: _Items) -> Iterator[pa.Reco
 
 
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_chars: int) -> Iterator[tuple[list, list]]:
-    ids, texts, size = [], [], 0
+    ids, texts, size, blocks = [], [], 0, 0
     for row in benchmark.select(F.col(item_column).cast("string"), text_column).toLocalIterator():
         if row[0] is None or row[1] is None:
             continue
@@ -109,8 +110,9 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_char
         size += len(row[1])
         if size >= block_chars:
             yield ids, texts
-            ids, texts, size = [], [], 0
-    yield ids, texts
+            ids, texts, size, blocks = [], [], 0, blocks + 1
+    if ids or not blocks:
+        yield ids, texts
 
 
 def covered_words(spans: Column) -> Column:
@@ -149,8 +151,8 @@ def benchmark_matches(
     digits and non-ASCII characters, with A-Z in lower case.
 
     Benchmark items reach the tasks in blocks of about ``block_chars``
-    characters, one pass over the documents for each, so the driver and the
-    tasks never hold more than a block.
+    characters, one stored pass over the documents for each, so the driver and
+    the tasks never hold more than a block.
 
     Returns ``id_column``, ``n_words``, ``spans`` (item id, first word in the
     item, first word in the document, length in words) and ``n_hit``, the words
@@ -163,7 +165,10 @@ def benchmark_matches(
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast(f"array<{SPAN}>").alias("spans"),
     )
-    for ids, texts in _blocks(benchmark, item_column, item_text_column, block_chars):
+    for number, (ids, texts) in enumerate(_blocks(benchmark, item_column, item_text_column, block_chars)):
+        if number:
+            # Ends the pass of the block before, which would otherwise stay in memory beside this one.
+            found = stored(found, "benchmark_spans")
         items = _Items(ids, texts, window)
         found = found.mapInArrow(lambda batches, items=items: _spans(batches, items), found.schema)
     return found.select(F.col("id").alias(id_column), "n_words", "spans", covered_words("spans").cast("long").alias("n_hit"))

@@ -134,7 +134,10 @@ def test_benchmark_passages_against_plain_search(spark, make_docs, block_chars):
     texts = [" ".join(random.choice("abcdex") for _ in range(60)) for _ in range(60)] + ["zz yy", None]
     items = {"1": "A, b. c", "2": " ".join(random.choice("abcde") for _ in range(9)), "3": "q", "4": texts[5][20:60]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
-    found = rows_of(decontamination.benchmark_matches(make_docs(texts), benchmark, 4, block_chars=block_chars))
+    matches = decontamination.benchmark_matches(make_docs(texts), benchmark, 4, block_chars=block_chars)
+    # However many blocks there are, a job holds the items of one.
+    assert matches._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    found = rows_of(matches)
     for number, text in enumerate(texts):
         parts, hit, names = (text or "").split(), set(), set()
         for name, item in items.items():
@@ -178,18 +181,21 @@ def test_training_order_round_trip_and_resumed_read(make_docs):
     for size in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(size), size, 9)) == list(range(size))
     texts = [words(n, 50 * n) for n in range(30)]
-    shards = training_order.training_shards(make_docs(texts), ENCODER, 7, 64, 16).orderBy("shard_id").cache()
+    shards = training_order.training_shards(make_docs(texts), ENCODER, 7, 64, 16)
+    sequences = list(training_order.read_sequences(shards, sequence_length=64))
+    index = shards.orderBy("shard_id").collect()
     found = {}
-    for shard in shards.collect():
-        for ids, parts in zip(np.frombuffer(shard.data, "<u2").reshape(-1, 64), shard.parts, strict=True):
-            for part in parts:
-                found[part.doc_id, part.start], ids = ids[: part.length], ids[part.length :]
+    for ids, parts in zip(sequences, (parts for shard in index for parts in shard.parts), strict=True):
+        for part in parts:
+            found[part.doc_id, part.start], ids = ids[: part.length], ids[part.length :]
     for number, text in enumerate(texts):
         pieces = [ids for (doc, _), ids in sorted(found.items(), key=lambda entry: entry[0]) if doc == number]
         assert np.array_equal(np.concatenate(pieces), np.append(ENCODER.ids(text), 0))
-    everything = b"".join(shard.data for shard in shards.collect())
-    rest = b"".join(shard.data for shard in training_order.read_from(shards, 37, 64).collect())
-    assert rest == everything[37 * 128 :]
+    # Slot 37 is the sixth of the third file.
+    with open(index[2].path.removeprefix("file:"), "rb") as data:
+        data.seek(5 * index[2].stride)
+        assert np.array_equal(np.frombuffer(data.read(128), "<u2"), sequences[37])
+    assert np.array_equal(list(training_order.read_sequences(shards, 37, 64)), sequences[37:])
 
 
 def test_token_counts_after_random_edits():
@@ -205,6 +211,22 @@ def test_token_counts_after_random_edits():
             assert ("".join(tree.leaves), tree.tokens) == (text, ENCODER.count(text))
 
 
+def test_kept_trees_take_further_edits(make_docs):
+    texts = [words(0, 3000), None, "", "a b"]
+    edit = F.expr("array(struct(7 as start, 2 as length, 'new words' as replacement))")
+    once = token_counts.count_tokens_after_edits(make_docs(texts).withColumn("edits", edit), ENCODER, keep_trees=True)
+    again = once.select("doc_id", "text", "tree").withColumn("edits", edit)
+    twice = rows_of(token_counts.count_tokens_after_edits(again, ENCODER, tree_column="tree", keep_trees=True))
+    for number, text in enumerate(texts):
+        text = text or ""
+        for _ in range(2):
+            text = text[:7] + "new words" + text[9:]
+        row = twice[number]
+        assert (row.text, row.tokens_after) == (text, ENCODER.count(text))
+        assert sum(leaf.tokens for leaf in row.tree) == row.tokens_after
+    assert twice[0].chars_encoded < 2000 < twice[0].chars
+
+
 def test_an_edit_encodes_only_its_surroundings():
     tree = token_counts.TokenTree(words(0, 20000), ENCODER)
     tree.edit(50000, 5, "changed")
