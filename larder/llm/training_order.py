@@ -48,7 +48,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int)
 
     def row() -> tuple:
         ids = np.concatenate(tokens).astype(encoder.id_type)
-        return task, rank, np.pad(ids, (0, length - len(ids))).tobytes(), parts
+        return task, rank, pa.compress(np.pad(ids, (0, length - len(ids))).tobytes(), "zstd", asbytes=True), parts
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         part = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
@@ -75,13 +75,9 @@ def _sequences(batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int)
         yield batch_of([row()])
 
 
-def _slots(batches: Iterator[pa.RecordBatch], size: int, key: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots = permuted(batch.column("number").to_numpy(), size, key)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("ids"), batch.column("parts")], ["slot", "ids", "parts"])
-
-
-def _shards(batches: Iterator[pa.RecordBatch], per_shard: int, folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _shards(
+    batches: Iterator[pa.RecordBatch], per_shard: int, sequence_bytes: int, folder: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Consecutive slots written as one file a shard; holds one shard at a time."""
 
     def shard() -> pa.RecordBatch:
@@ -97,7 +93,7 @@ def _shards(batches: Iterator[pa.RecordBatch], per_shard: int, folder: str, sche
                 yield shard()
                 data, parts = [], []
             current = slot // per_shard
-            data.append(ids)
+            data.append(pa.decompress(ids, sequence_bytes, "zstd", asbytes=True))
             parts.append(documents)
     if data:
         yield shard()
@@ -134,7 +130,7 @@ def training_shards(
             lambda batches: _sequences(batches, encoder, sequence_length), f"task long, rank long, ids binary, parts {PARTS}"
         ),
         "token_sequences",
-        compression="zstd",
+        compression="none",
     )
     # One row for each task that read documents.
     counts = sequences.groupBy("task").agg(F.count(F.lit(1)).alias("sequences"))
@@ -152,14 +148,19 @@ def training_shards(
             ("parts", pa.list_(pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])))),
         ]
     )
+
+    @F.arrow_udf("long")
+    def slots(numbers: pa.Array) -> pa.Array:
+        return pa.array(permuted(numbers.to_numpy(zero_copy_only=False), size, key))
+
+    sequence_bytes = sequence_length * np.dtype(encoder.id_type).itemsize
     shards = (
         sequences.join(small_side(first, "sequence_offsets"), "task")
-        .select((F.col("first") + F.col("rank")).alias("number"), "ids", "parts")
-        .mapInArrow(lambda batches: _slots(batches, size, key), f"slot long, ids binary, parts {PARTS}")
+        .select(slots(F.col("first") + F.col("rank")).alias("slot"), "ids", "parts")
         .repartitionByRange(F.floor(F.col("slot") / sequences_per_shard))
         .sortWithinPartitions("slot")
         .mapInArrow(
-            lambda batches: _shards(batches, sequences_per_shard, folder, schema),
+            lambda batches: _shards(batches, sequences_per_shard, sequence_bytes, folder, schema),
             f"shard_id long, first_slot long, n_sequences long, stride long, path string, parts array<{PARTS}>",
         )
     )
