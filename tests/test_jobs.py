@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from larder.cli import available_jobs
@@ -11,6 +12,7 @@ from larder.functions import exact_sum, first_date, parse_iso_date, parse_number
 from larder.functions.calendar import hour_of_time
 from larder.operators.cleaning import kept_lines
 from larder.plans import jobs
+from larder.sources.sinks import OPEN_FILES, write_table
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +96,24 @@ def test_validation_stores_clean_and_quarantined_lines(spark, sf0001, tmp_path):
     assert rejected + kept.count() == spark.read.parquet(f"{sf0001}/order_lines.parquet").count()
 
 
+def test_partitions_are_written_without_sorting_a_whole_task(spark, tmp_path, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **options):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(OPEN_FILES)
+    # Two values fit in the files kept open, twelve and a null do not.
+    for values in (2, 12):
+        part = F.when(F.col("id") != 5, F.col("id") % values)
+        write_table(spark.range(0, 1000, 1, 1).withColumn("part", part), str(tmp_path / str(values)), ["part"])
+        found = spark.read.parquet(str(tmp_path / str(values))).collect()
+        assert sorted((row.id, row.part) for row in found) == [(n, n % values if n != 5 else None) for n in range(1000)]
+    assert min(open_files) >= 3 and spark.conf.get(OPEN_FILES) == before
+
+
 def test_intake_audit_covers_all_loaded_files(spark, sf0001, tmp_path):
     for _ in range(2):
         lines = jobs.ingest_sales_workbooks(spark, sf0001, output_dir=str(tmp_path)).count()
