@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from larder.session import run_dir
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy", **options: object) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read it back.
 
     Cuts the lineage, so later steps neither repeat the work nor depend on the
     executors that did it. The folder stays for the cluster's own clean-up of
-    its checkpoint folder.
+    its checkpoint folder. ``options`` are those of Spark's Parquet writer.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,6 +18,11 @@ from larder.session import run_dir
 
 ROUNDS = 4
 PARTS = "array<struct<doc_id:long,start:long,length:long>>"
+PARTS_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
+# Bytes of sequences that a task shuffles or writes at a time, and how hard they are compressed on the way.
+SENT_TOGETHER, WRITTEN_TOGETHER, LEVEL = 64 << 20, 32 << 20, 6
+# Above this number of stretches, a task writes several, one after another.
+MOST_TASKS = 8192
 
 
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -48,11 +53,10 @@ def _sequences(batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int)
 
     def row() -> tuple:
         ids = np.concatenate(tokens).astype(encoder.id_type)
-        return task, rank, pa.compress(np.pad(ids, (0, length - len(ids))).tobytes(), "zstd", asbytes=True), parts
+        return task, rank, np.pad(ids, (0, length - len(ids))).tobytes(), parts
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        part = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
-        types = [pa.int64(), pa.int64(), pa.binary(), part]
+        types = [pa.int64(), pa.int64(), pa.binary(), PARTS_TYPE]
         columns = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
@@ -75,28 +79,76 @@ def _sequences(batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int)
         yield batch_of([row()])
 
 
-def _shards(
-    batches: Iterator[pa.RecordBatch], per_shard: int, sequence_bytes: int, folder: str, schema: pa.Schema
+def _stretches(
+    batches: Iterator[pa.RecordBatch], size: int, key: int, per_stretch: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Consecutive slots written as one file a shard; holds one shard at a time."""
+    """Sequences given their slots, those of one stretch of slots compressed together."""
+
+    def sent() -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        slots = permuted(table.column("number").to_numpy(), size, key)
+        order = np.argsort(slots)
+        slots, ids, parts = slots[order], table.column("ids").to_pylist(), table.column("parts").combine_chunks().take(order)
+        starts = np.append(np.flatnonzero(np.diff(slots // per_stretch, prepend=-1)), len(slots))
+        codec = pa.Codec("zstd", LEVEL)
+        blocks = [
+            codec.compress(b"".join(ids[place] for place in order[start:end]), asbytes=True)
+            for start, end in zip(starts, starts[1:], strict=False)
+        ]
+        offsets = pa.array(starts, pa.int32())
+        columns = [
+            pa.array(slots[starts[:-1]] // per_stretch),
+            pa.ListArray.from_arrays(offsets, pa.array(slots)),
+            pa.array(blocks, pa.binary()),
+            pa.ListArray.from_arrays(offsets, parts),
+        ]
+        return pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    waiting, held = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            held += batch.nbytes
+        if held >= SENT_TOGETHER:
+            yield sent()
+            waiting, held = [], 0
+    if waiting:
+        yield sent()
 
-    def shard() -> pa.RecordBatch:
-        path = f"{folder}/shard-{current:012d}.bin"
-        write_bytes(path, b"".join(data))
-        values = [[current], [current * per_shard], [len(data)], [len(data[0])], [path], [parts]]
-        return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
-    current, data, parts = None, [], []
+def _shards(
+    batches: Iterator[pa.RecordBatch], per_shard: int, sequence_bytes: int, folder: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Consecutive slots written as one file a shard; holds one stretch of slots at a time."""
+
+    def written() -> Iterator[pa.RecordBatch]:
+        slots = np.concatenate([block.column("slots").flatten().to_numpy() for block in blocks])
+        parts = pa.concat_arrays([block.column("parts").flatten() for block in blocks])
+        data = b"".join(
+            pa.decompress(block.column("ids")[0].as_buffer(), len(block.column("slots")[0]) * sequence_bytes, "zstd", asbytes=True)
+            for block in blocks
+        )
+        sequences, order = np.frombuffer(data, np.uint8).reshape(-1, sequence_bytes), np.argsort(slots)
+        for start in range(0, len(order), per_shard):
+            places = order[start : start + per_shard]
+            shard = int(slots[places[0]]) // per_shard
+            path = f"{folder}/shard-{shard:012d}.bin"
+            write_bytes(path, sequences[places].tobytes())
+            values = [[shard], [shard * per_shard], [len(places)], [sequence_bytes], [path]]
+            columns = [pa.array(v, f.type) for v, f in zip(values, schema, strict=False)]
+            documents = pa.ListArray.from_arrays(pa.array([0, len(places)], pa.int32()), parts.take(places))
+            yield pa.RecordBatch.from_arrays([*columns, documents.cast(schema.field("parts").type)], schema=schema)
+
+    current, blocks = None, []
     for batch in batches:
-        for slot, ids, documents in zip(*(batch.column(name).to_pylist() for name in ("slot", "ids", "parts")), strict=True):
-            if current is not None and slot // per_shard != current:
-                yield shard()
-                data, parts = [], []
-            current = slot // per_shard
-            data.append(pa.decompress(ids, sequence_bytes, "zstd", asbytes=True))
-            parts.append(documents)
-    if data:
-        yield shard()
+        for row, stretch in enumerate(batch.column("stretch").to_pylist()):
+            if blocks and stretch != current:
+                yield from written()
+                blocks = []
+            current = stretch
+            blocks.append(batch.slice(row, 1))
+    if blocks:
+        yield from written()
 
 
 def training_shards(
@@ -130,7 +182,8 @@ def training_shards(
             lambda batches: _sequences(batches, encoder, sequence_length), f"task long, rank long, ids binary, parts {PARTS}"
         ),
         "token_sequences",
-        compression="none",
+        "zstd",
+        **{"parquet.compression.codec.zstd.level": LEVEL},
     )
     # One row for each task that read documents.
     counts = sequences.groupBy("task").agg(F.count(F.lit(1)).alias("sequences"))
@@ -145,20 +198,24 @@ def training_shards(
             ("n_sequences", pa.int64()),
             ("stride", pa.int64()),
             ("path", pa.string()),
-            ("parts", pa.list_(pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])))),
+            ("parts", pa.list_(PARTS_TYPE)),
         ]
     )
-
-    @F.arrow_udf("long")
-    def slots(numbers: pa.Array) -> pa.Array:
-        return pa.array(permuted(numbers.to_numpy(zero_copy_only=False), size, key))
-
+    sent = pa.schema(
+        [("stretch", pa.int64()), ("slots", pa.list_(pa.int64())), ("ids", pa.binary()), ("parts", pa.list_(PARTS_TYPE))]
+    )
     sequence_bytes = sequence_length * np.dtype(encoder.id_type).itemsize
+    # A stretch is a number of whole shards, so that each file is written by one task.
+    per_stretch = sequences_per_shard * max(1, WRITTEN_TOGETHER // (sequences_per_shard * sequence_bytes))
     shards = (
         sequences.join(small_side(first, "sequence_offsets"), "task")
-        .select(slots(F.col("first") + F.col("rank")).alias("slot"), "ids", "parts")
-        .repartitionByRange(F.floor(F.col("slot") / sequences_per_shard))
-        .sortWithinPartitions("slot")
+        .select((F.col("first") + F.col("rank")).alias("number"), "ids", "parts")
+        .mapInArrow(
+            lambda batches: _stretches(batches, size, key, per_stretch, sent),
+            f"stretch long, slots array<long>, ids binary, parts array<{PARTS}>",
+        )
+        .repartitionById(min(-(-size // per_stretch), MOST_TASKS) or 1, F.col("stretch").cast("int"))
+        .sortWithinPartitions("stretch")
         .mapInArrow(
             lambda batches: _shards(batches, sequences_per_shard, sequence_bytes, folder, schema),
             f"shard_id long, first_slot long, n_sequences long, stride long, path string, parts array<{PARTS}>",

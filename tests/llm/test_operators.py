@@ -2,6 +2,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from larder.llm import (
 )
 from larder.llm.components import connected_components
 from larder.llm.token_ids import Encoder
+from larder.session import shared_dir
 from tests.llm.conftest import words
 
 ENCODER = Encoder()
@@ -198,6 +200,25 @@ def test_training_order_round_trip_and_resumed_read(make_docs):
     assert np.array_equal(list(training_order.read_sequences(shards, 37, 64)), sequences[37:])
 
 
+def test_training_order_does_not_depend_on_how_slots_are_grouped(spark, make_docs, monkeypatch):
+    def order():
+        shards = training_order.training_shards(make_docs(texts), ENCODER, 7, 64, 16)
+        index = [tuple(row) for row in shards.drop("path").orderBy("shard_id").collect()]
+        return index, [ids.tobytes() for ids in training_order.read_sequences(shards, sequence_length=64)]
+
+    def stored_bytes():
+        files = Path(shared_dir(spark).removeprefix("file:"), "larder", "token_sequences").rglob("*.parquet")
+        return sum(file.stat().st_size for file in files)
+
+    texts, before = [words(n, 900) for n in range(60)], stored_bytes()
+    index, sequences = order()
+    # Stored on the way, the sequences take far less room than in the shards.
+    assert 2 * (stored_bytes() - before) < sum(map(len, sequences))
+    monkeypatch.setattr(training_order, "WRITTEN_TOGETHER", 1)
+    monkeypatch.setattr(training_order, "MOST_TASKS", 3)
+    assert len(index) > 6 and order() == (index, sequences)
+
+
 def test_token_counts_after_random_edits():
     random.seed(1)
     parts = ["a", " ", "  ", "\n", "word ", "x\n\n y", "don't ", "é", "1234", " !? ", "<|endoftext|>", "\x1c ", "\t"]
