@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,20 +73,20 @@ class Shape:
 class Vocabulary:
     """What every task knows of the counted words.
 
-    own: sorted hashes of the words with an id of their own.
-    listed, log_counts: sorted hashes of the frequent words, and the logarithms of their counts.
+    own: hashes of the words with an id of their own, in the order of these ids.
+    listed, log_counts: hashes of the frequent words, and the logarithms of their counts.
     log_totals: logarithm of the count of all words of each id, an unseen one included where ids are shared.
     """
 
-    own: np.ndarray
-    listed: np.ndarray
+    own: pd.Index
+    listed: pd.Index
     log_counts: np.ndarray
     log_totals: np.ndarray
 
     def ids(self, words: np.ndarray) -> np.ndarray:
-        place, found = _find(self.own, words)
+        place = self.own.get_indexer(words)
         shared = len(self.log_totals) // 2
-        return np.where(found, place, shared + words % (len(self.log_totals) - shared))
+        return np.where(place >= 0, place, shared + words % (len(self.log_totals) - shared))
 
 
 @dataclass(frozen=True)
@@ -98,14 +99,6 @@ class Model:
     counts: DataFrame
 
 
-def _find(among: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``words`` in the sorted ``among``, and whether they are there."""
-    if not len(among):
-        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-    places = np.minimum(np.searchsorted(among, words), len(among) - 1)
-    return places, among[places] == words
-
-
 def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes as Spark's signed longs, and each text's bounds."""
     words, bounds = word_hashes(texts, BETWEEN_SPACES)
@@ -145,52 +138,63 @@ def count_words(texts: DataFrame, shape: Shape) -> tuple[DataFrame, Vocabulary]:
     np.subtract.at(totals, shared + words[most] % (shape.ids - shared), times[most])
     totals[shared:] += 1
     totals[: len(most)] = times[most]
-    return counts, Vocabulary(words[most], words, np.log(times), np.log(np.maximum(totals, 1)))
+    return counts, Vocabulary(pd.Index(words[most]), pd.Index(words), np.log(times), np.log(np.maximum(totals, 1)))
+
 
+@dataclass(frozen=True)
+class _Words:
+    """The words of some texts in order: their hashes, each text's bounds, and ids with room between the texts.
+
+    ``spaced[places]`` are the words' ids. Whatever lies beyond a word's text has the id ``shape.ids``.
+    """
 
-def _windows(texts: pa.Array, shape: Shape, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, their ids, the ids around each (``shape.ids`` beyond the text) and each text's bounds."""
-    words, bounds = _hashes(texts)
-    ids = vocabulary.ids(words)
-    first, last = np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
-    around = np.full((2 * shape.reach, len(ids)), shape.ids)
-    places = np.arange(len(ids))
-    for row, step in enumerate([s for s in range(-shape.reach, shape.reach + 1) if s]):
-        other = places + step
-        inside = (other >= first) & (other < last)
-        around[row, inside] = ids[other[inside]]
-    return words, ids, around, bounds
+    hashes: np.ndarray
+    bounds: np.ndarray
+    spaced: np.ndarray
+    places: np.ndarray
+
+    def blocks(self, chosen: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block of ``chosen`` words: which they are, in order of their ids, these ids, and those around each."""
+        steps = np.array([[step] for step in range(-shape.reach, shape.reach + 1) if step])
+        for start in range(0, len(chosen), shape.block):
+            block = chosen[start : start + shape.block]
+            block = block[np.argsort(self.spaced[self.places[block]].astype(np.int16), kind="stable")]
+            places = self.places[block]
+            yield block, self.spaced[places], self.spaced[places + steps]
+
+
+def _words(texts: pa.Array, shape: Shape, vocabulary: Vocabulary) -> _Words:
+    hashes, bounds = _hashes(texts)
+    places = np.arange(len(hashes)) + np.repeat(np.arange(1, len(bounds)) * shape.reach, np.diff(bounds))
+    spaced = np.full(len(hashes) + len(bounds) * shape.reach, shape.ids)
+    spaced[places] = vocabulary.ids(hashes)
+    return _Words(hashes, bounds, spaced, places)
 
 
 def _hidden(around: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(inputs[row].take(ids, axis=0) for row, ids in enumerate(around)))
+    total = inputs[0].take(around[0], axis=0)
+    for context, ids in zip(inputs[1:], around[1:], strict=True):
+        total += context.take(ids, axis=0)
+    return np.tanh(total, out=total)
 
 
-def _choices(ids: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
-    """The choices that lead to ``ids``: the predictions that make one, the outputs to choose from, the right ones."""
+def _choices(ids: np.ndarray, shape: Shape) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The choices that lead to the sorted ``ids``: the predictions that make one, the outputs to choose from, the right ones."""
     group, member = np.divmod(ids, shape.members)
-    yield slice(None), slice(0, shape.groups), group
-    order = np.argsort(group.astype(np.int16), kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(shape.groups + 1))
+    yield slice(0, len(ids)), slice(0, shape.groups), group
+    bounds = np.searchsorted(group, np.arange(shape.groups + 1))
     for number, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         if end > start:
             first = shape.groups + number * shape.members
-            yield order[start:end], slice(first, first + shape.members), member[order[start:end]]
-
-
-def _log_chances(hidden: np.ndarray, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    logits = hidden @ outputs.T + offsets
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+            yield slice(start, end), slice(first, first + shape.members), member[start:end]
 
 
-def _add_by_id(sums: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of ``rows`` to the row of ``sums`` that its id names."""
-    order = np.argsort(ids.astype(np.int16), kind="stable")
-    ordered = ids[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    sums[ordered[starts]] += np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
+def _scores(hidden: np.ndarray, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row for each output and a column for each prediction, whose highest score is 0; the chances are as their exponentials."""
+    scores = outputs @ hidden.T
+    scores += offsets[:, None]
+    scores -= scores.max(axis=0)
+    return scores
 
 
 def _learn(
@@ -202,30 +206,33 @@ def _learn(
     squares = np.full(len(values), 1e-2, np.float32)
     gradient = np.zeros(len(values), np.float32)
     by_input, by_output, by_offset = shape.parts(gradient)
+    numbers = np.arange((shape.ids + 1) * shape.width).reshape(-1, shape.width)
     for whole in batches:
         for batch in slices(whole, "text"):
-            words, ids, around, bounds = _windows(batch.column("text"), shape, vocabulary)
+            words = _words(batch.column("text"), shape, vocabulary)
             # The place in the text, not in the batch: batches may be cut differently in each pass.
-            places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-            chosen = mixed((words + places).view(np.uint64)) % np.uint64(shape.rounds) == number
-            ids, around = ids[chosen], around[:, chosen]
-            for start in range(0, len(ids), shape.block):
-                part, near = ids[start : start + shape.block], around[:, start : start + shape.block]
-                hidden = _hidden(near, inputs)
+            places = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
+            chosen = np.flatnonzero(mixed((words.hashes + places).view(np.uint64)) % np.uint64(shape.rounds) == number)
+            for _, ids, around in words.blocks(chosen, shape):
+                hidden = _hidden(around, inputs)
                 back = np.zeros_like(hidden)
                 gradient[:] = 0
-                for which, among, right in _choices(part, shape):
-                    error = np.exp(_log_chances(hidden[which], outputs[among], offsets[among]))
-                    error[np.arange(len(right)), right] -= 1
-                    error /= len(part)
-                    by_output[among], by_offset[among] = error.T @ hidden[which], error.sum(axis=0)
-                    back[which] += error @ outputs[among]
+                for which, among, right in _choices(ids, shape):
+                    error = _scores(hidden[which], outputs[among], offsets[among])
+                    np.exp(error, out=error)
+                    error /= error.sum(axis=0)
+                    error[right, np.arange(len(right))] -= 1
+                    error /= len(ids)
+                    by_output[among], by_offset[among] = error @ hidden[which], error.sum(axis=1)
+                    back[which] += error.T @ outputs[among]
                 back *= 1 - hidden**2
-                for row, context in enumerate(near):
-                    _add_by_id(by_input[row], context, back)
+                # Single numbers are summed by place much faster than whole rows.
+                back = back.astype(float).reshape(-1)
+                for context, near in zip(by_input, around, strict=True):
+                    context[:] = np.bincount(numbers.take(near, axis=0).reshape(-1), back, numbers.size).reshape(numbers.shape)
                 squares += gradient**2
                 values -= shape.rate * gradient / np.sqrt(squares)
-                seen += len(part)
+                seen += len(ids)
     if seen:
         yield pa.RecordBatch.from_pydict({"words": pa.array([seen], pa.int64()), "model": pa.array([values.tolist()], pa.list_(pa.float32()))})
 
@@ -262,20 +269,23 @@ def _score(batches: Iterator[pa.RecordBatch], shape: Shape, vocabulary: Vocabula
     inputs, outputs, offsets = shape.parts(values)
     for whole in batches:
         for batch in slices(whole, "text"):
-            words, ids, around, bounds = _windows(batch.column("text"), shape, vocabulary)
-            place, listed = _find(vocabulary.listed, words)
-            chances = -vocabulary.log_totals[ids]
+            words = _words(batch.column("text"), shape, vocabulary)
+            place = vocabulary.listed.get_indexer(words.hashes)
+            listed = place >= 0
+            chances = -vocabulary.log_totals[words.spaced[words.places]]
             chances[listed] += vocabulary.log_counts[place[listed]]
-            for start in range(0, len(ids), shape.block):
-                part = ids[start : start + shape.block]
-                hidden, found = _hidden(around[:, start : start + shape.block], inputs), chances[start : start + shape.block]
-                for which, among, right in _choices(part, shape):
-                    found[which] += _log_chances(hidden[which], outputs[among], offsets[among])[np.arange(len(right)), right]
-            text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            totals = np.bincount(text, weights=chances, minlength=batch.num_rows)
-            ends = np.append(0, np.cumsum(~listed))[bounds]
-            unlisted = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[~listed]))
-            columns = [batch.column("row"), batch.column("id"), pa.array(np.diff(bounds), pa.int64()), pa.array(totals.astype(float)), unlisted]
+            for block, ids, around in words.blocks(np.arange(len(chances)), shape):
+                hidden, found = _hidden(around, inputs), np.zeros(len(ids), np.float32)
+                for which, among, right in _choices(ids, shape):
+                    scores = _scores(hidden[which], outputs[among], offsets[among])
+                    found[which] += scores[right, np.arange(len(right))]
+                    found[which] -= np.log(np.exp(scores, out=scores).sum(axis=0))
+                chances[block] += found
+            counts = np.diff(words.bounds)
+            totals = np.bincount(np.repeat(np.arange(batch.num_rows), counts), weights=chances, minlength=batch.num_rows)
+            ends = np.append(0, np.cumsum(~listed))[words.bounds]
+            unlisted = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.hashes[~listed]))
+            columns = [batch.column("row"), batch.column("id"), pa.array(counts, pa.int64()), pa.array(totals.astype(float)), unlisted]
             yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_words", "log_likelihood", "unlisted"])
 
 
